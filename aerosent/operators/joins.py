@@ -69,8 +69,10 @@ def densify(counts: DataFrame, group_cols: Sequence[str], series_col: str, value
         groups = keyed.select(*group_cols).distinct()
         grid = groups.select(*group_cols, F.explode(F.sequence(F.lit(0), F.lit(len(series) - 1)))
                              .alias("_k")) if series else groups.select(*group_cols, F.lit(None).cast("int").alias("_k")).limit(0)
-    cond = [grid["_k"] == keyed["_k"]] + [grid[c].eqNullSafe(keyed[c]) for c in group_cols]
-    filled = grid.join(keyed, cond, "left").select(
+    vals = keyed.select(*[F.col(c).alias(f"_v_{c}") for c in group_cols],
+                        F.col("_k").alias("_v_k"), F.col(value_col).alias("_v_val"))
+    cond = [grid["_k"] == vals["_v_k"]] + [grid[c].eqNullSafe(vals[f"_v_{c}"]) for c in group_cols]
+    filled = grid.join(vals, cond, "left").select(
         *[grid[c] for c in group_cols], grid["_k"],
-        F.when(keyed["_k"].isNull(), F.lit(fill)).otherwise(keyed[value_col]).alias(value_col))
+        F.when(vals["_v_k"].isNull(), F.lit(fill)).otherwise(vals["_v_val"]).alias(value_col))
     return filled.join(F.broadcast(index), "_k").select(*group_cols, series_col, value_col)

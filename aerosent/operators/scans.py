@@ -89,15 +89,16 @@ def running_aggregates(
     before = Window.partitionBy(*partition_cols).orderBy(_RANGE) \
         .rowsBetween(Window.unboundedPreceding, -1)
     carry = per_range.select(
-        *partition_cols, _RANGE,
+        *[F.col(c).alias(f"_c_{c}") for c in partition_cols], F.col(_RANGE).alias("_c_range"),
         *[agg_fn(kind, F.col(vals[name])).over(before).alias(f"_carry_{vals[name]}")
           for name, (kind, _) in aggregates.items()])
 
     inside = Window.partitionBy(*partition_cols, _RANGE).orderBy(*order_cols) \
         .rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
-    # Partition keys may be NULL, so join null-safely.
-    cond = [staged[_RANGE] == carry[_RANGE]] + [
-        staged[c].eqNullSafe(carry[c]) for c in partition_cols]
+    # Partition keys may be NULL, so join null-safely.  The carry table has one
+    # row per (key, range), so the planner broadcasts it when it is small.
+    cond = [staged[_RANGE] == carry["_c_range"]] + [
+        staged[c].eqNullSafe(carry[f"_c_{c}"]) for c in partition_cols]
     joined = staged.join(carry, cond, "left")
     out = joined.select(
         *[staged[c] for c in df.columns], staged[_RANGE],
