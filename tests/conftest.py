@@ -22,8 +22,8 @@ def spark():
                .config("spark.driver.memory", "4g")
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", f"{scratch}/checkpoints")
+    if not session.conf.get("spark.checkpoint.dir", None) \
+            and not session.sparkContext._jsc.sc().getCheckpointDir().isDefined():
         session.sparkContext.setCheckpointDir(f"{scratch}/checkpoints")
     yield session
 

@@ -42,7 +42,8 @@ def norm(v):
 
 
 def spark_rows(df):
-    return Counter(tuple(norm(x) for x in r) for r in df.collect())
+    table = df.toArrow()
+    return Counter(tuple(norm(r[c]) for c in table.column_names) for r in table.to_pylist())
 
 
 def duck_rows(con, sql):
