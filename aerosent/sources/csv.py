@@ -126,7 +126,8 @@ def archive_records(blocks: DataFrame, num_ranges: int | None = None) -> DataFra
 
 def _field_count(record) -> F.Column:
     """Fields of a CSV record: commas outside quoted sections, plus one."""
-    unquoted = F.regexp_replace(record, '"(?:[^"]|"")*"', "")
+    # Unrolled and possessive, so long quoted fields cannot exhaust the regex stack.
+    unquoted = F.regexp_replace(record, '"[^"]*+(?:""[^"]*+)*+"', "")
     return F.length(unquoted) - F.length(F.replace(unquoted, F.lit(","), F.lit(""))) + 1
 
 
