@@ -12,7 +12,7 @@ from aerosent.operators.trends import filter_comments
 
 
 
-def _newest_first():
+def newest_first():
     """Newest event time first, NULL times after all others, ties by id descending."""
     return (F.col("event_time").desc_nulls_last(), F.col("id").desc())
 
@@ -30,8 +30,8 @@ def latest_comments(comments: DataFrame, airline: str | None = None, limit: int
     only those are merged, so the rank window runs over at most ``limit`` rows.
     """
     check_limit(limit)
-    top = filter_comments(comments, airline).orderBy(*_newest_first()).limit(limit)
-    ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*_newest_first())))
+    top = filter_comments(comments, airline).orderBy(*newest_first()).limit(limit)
+    ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*newest_first())))
     return ranked.select("rank", "id", "airline", "sentiment", "text",
                          clock_label("event_time").alias("time_label"))
 
@@ -43,7 +43,7 @@ def latest_comments_by_airline(comments: DataFrame, limit: int = 10) -> DataFram
     shuffle, so a hot airline sends at most ``limit`` rows per input partition.
     """
     check_limit(limit)
-    w = Window.partitionBy("airline").orderBy(*_newest_first())
+    w = Window.partitionBy("airline").orderBy(*newest_first())
     ranked = comments.filter(F.col("airline").isNotNull()) \
         .withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= limit)
     return ranked.select("airline", "rank", "id", "event_time", "sentiment", "text")

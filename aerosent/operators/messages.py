@@ -75,8 +75,11 @@ def merge_new_comments(table: DataFrame, decoded: DataFrame,
 def encode_messages(comments: DataFrame) -> DataFrame:
     """(id, value): the JSON message of each comment, keys in order, NULLs written as null.
 
-    ``event_time`` is sent as ``yyyy-MM-dd HH:mm:ss`` in UTC without the fraction.
+    ``event_time`` is sent as ``yyyy-MM-dd HH:mm:ss`` in UTC without the fraction
+    (a time already in that text form is sent as it is).
     """
-    body = F.struct(F.col("id"), format_second("event_time").alias("event_time"),
+    ts = F.col("event_time") if dict(comments.dtypes)["event_time"] == "string" \
+        else format_second("event_time")
+    body = F.struct(F.col("id"), ts.alias("event_time"),
                     F.col("airline"), F.col("text"), F.col("sentiment"))
     return comments.select("id", F.to_json(body, {"ignoreNullFields": "false"}).alias("value"))

@@ -50,8 +50,9 @@ def write_posts_csv(posts: DataFrame, path: str) -> None:
 
 def archive_rows(comments: DataFrame) -> DataFrame:
     """Comments in archive field order, the time as ``yyyy-MM-dd HH:mm:ss`` (UTC, no fraction)."""
-    return comments.select(F.col("id").cast("string").alias("id"),
-                           format_second("event_time").alias("event_time"),
+    ts = F.col("event_time") if dict(comments.dtypes)["event_time"] == "string" \
+        else format_second("event_time")
+    return comments.select(F.col("id").cast("string").alias("id"), ts.alias("event_time"),
                            "airline", "text", "sentiment")
 
 
