@@ -68,7 +68,7 @@ def with_lateness(comments: DataFrame, num_ranges: int | None = None) -> DataFra
     in seconds with fractions, or 0 when that is not positive.
     """
     scanned = running_aggregates(
-        comments.select("id", "airline", "event_time"), ["id"],
+        comments, ["id"],
         {"_newest_before": ("max", F.col("event_time"))}, inclusive=False,
         num_ranges=num_ranges)
     gap = epoch_seconds("_newest_before") - epoch_seconds("event_time")
