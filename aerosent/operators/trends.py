@@ -100,15 +100,14 @@ def _with_time_label(df: DataFrame) -> DataFrame:
 def sentiment_trend(comments: DataFrame, seconds: int = 5, n: int = 20) -> DataFrame:
     """Zero-filled counts per display label for the ``n`` newest non-empty buckets.
 
-    The buckets are chosen on the raw rows, the counts are taken only inside
-    them, and the series are the labels present there.  The clock label is
-    formatted last, so equal clock times on different days stay apart.
+    The rows are counted per (bucket, label) in one pass; the newest buckets
+    are then picked from that small table and the series are the labels
+    present in them.  The clock label is formatted last, so equal clock times
+    on different days stay apart.
     """
-    rows = bucketed(with_display_label(comments), seconds)
-    counts = keep_latest_buckets(rows, n).groupBy("time_bucket", "sentiment") \
+    counts = bucketed(with_display_label(comments), seconds).groupBy("time_bucket", "sentiment") \
         .agg(F.count(F.lit(1)).alias("total_count"))
-    dense = densify(counts, ["time_bucket"], "sentiment", "total_count", fill=0)
-    return _with_time_label(dense).select("time_bucket", "time_label", "sentiment", "total_count")
+    return trend_from_counts(counts, n)
 
 
 def trend_from_counts(counts: DataFrame, n: int = 20) -> DataFrame:

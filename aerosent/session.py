@@ -42,3 +42,27 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, run-unique folder below the checkpoint root."""
     return f"{checkpoint_root(spark)}/aerosent-{uuid.uuid4().hex[:12]}/{name}"
+
+
+def recommended_conf(total_input_bytes: int | None = None) -> dict[str, str]:
+    """Session settings the jobs are designed for.
+
+    Adaptive execution re-plans joins from measured sizes, splits skewed join
+    partitions and coalesces small shuffle partitions, so the initial
+    partition count can be generous.  With ``total_input_bytes`` the initial
+    shuffle partition count targets about 128 MB of input per partition.
+    """
+    conf = {
+        "spark.sql.session.timeZone": "UTC",
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(128 * 1024 * 1024),
+        "spark.sql.files.maxPartitionBytes": str(256 * 1024 * 1024),
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    }
+    if total_input_bytes:
+        parts = max(200, min(100_000, total_input_bytes // (128 * 1024 * 1024)))
+        conf["spark.sql.shuffle.partitions"] = str(int(parts))
+    return conf
