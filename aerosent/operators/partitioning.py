@@ -1,0 +1,19 @@
+"""Partitioning helpers for CPU-heavy row-level work."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread_for_cpu(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin rows over the cluster's cores when the input has fewer partitions.
+
+    Tokenising, vector lookups and model inference cost far more per row than
+    a shuffle of the raw text; a small input file read as one partition would
+    otherwise run them in a single task.  Large inputs already have enough
+    partitions and pass through untouched (no extra shuffle).
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)

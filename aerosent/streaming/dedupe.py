@@ -28,7 +28,7 @@ def first_per_key(stream: DataFrame, key: str, order: Sequence[str]) -> DataFram
             return
         best = None
         for pdf in batches:
-            cand = pdf.sort_values(order, kind="mergesort").head(1)
+            cand = pdf.sort_values(order, kind="mergesort").head(1) if len(pdf) > 1 else pdf
             if best is None or tuple(cand[order].iloc[0]) < tuple(best[order].iloc[0]):
                 best = cand
         state.update((True,))
