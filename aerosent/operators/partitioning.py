@@ -13,6 +13,8 @@ def spread_for_cpu(df: DataFrame, min_partitions: int | None = None) -> DataFram
     otherwise run them in a single task.  Large inputs already have enough
     partitions and pass through untouched (no extra shuffle).
     """
+    if df.isStreaming:
+        return df
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= target:
         return df

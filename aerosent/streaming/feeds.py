@@ -26,6 +26,7 @@ def latest_comments_feed(stream: DataFrame, sink_path: str, checkpoint: str,
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        # One action per batch: the top-k below is computed and written once.
         rows = filter_comments(batch.select(*FEED_COLUMNS), airline)
         previous = table.latest_before(spark, batch_id)
         if previous is not None:

@@ -16,6 +16,13 @@ from aerosent.operators.messages import COMMENT_COLUMNS, decode_messages, messag
 from aerosent.streaming.dedupe import first_per_key
 
 
+def quarantine_messages(messages: DataFrame, rejects_path: str, checkpoint: str,
+                        trigger: dict | None = None) -> StreamingQuery:
+    """Start only the rejects query: records that cannot become comments."""
+    return message_rejects(messages).writeStream.format("parquet").option("path", rejects_path) \
+        .option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})).start()
+
+
 def ingest_comments(messages: DataFrame, comments_path: str, rejects_path: str,
                     checkpoint: str, trigger: dict | None = None) -> tuple[StreamingQuery, StreamingQuery]:
     """Start the typed-comments query and the rejects query over one message stream."""
@@ -25,8 +32,5 @@ def ingest_comments(messages: DataFrame, comments_path: str, rejects_path: str,
     q_rows = typed.writeStream.format("parquet").option("path", comments_path) \
         .option("checkpointLocation", f"{checkpoint.rstrip('/')}/comments") \
         .trigger(**trig).start()
-    bad = message_rejects(messages)
-    q_bad = bad.writeStream.format("parquet").option("path", rejects_path) \
-        .option("checkpointLocation", f"{checkpoint.rstrip('/')}/rejects") \
-        .trigger(**trig).start()
+    q_bad = quarantine_messages(messages, rejects_path, f"{checkpoint.rstrip('/')}/rejects", trig)
     return q_rows, q_bad

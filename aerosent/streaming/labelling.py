@@ -61,8 +61,11 @@ def label_comment_stream(pages: DataFrame, source_map: DataFrame, model, base: s
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         start = _next_id(ids, spark, batch_id)
-        rows = label_first_sightings(batch, model, start).persist()
+        # Every action on the batch would re-run the micro-batch plan (and its
+        # state function); keep the batch once and work from it.
+        batch = batch.persist()
         try:
+            rows = label_first_sightings(batch, model, start)
             rows.write.mode("overwrite").parquet(batch_folder(out.rows, batch_id))
             written = spark.read.parquet(batch_folder(out.rows, batch_id))
             append_archive(written, out.archive, batch_id)
@@ -74,7 +77,7 @@ def label_comment_stream(pages: DataFrame, source_map: DataFrame, model, base: s
             n = written.count()
             ids.write_batch(spark.createDataFrame([(start, n)], "first_id long, n long"), batch_id)
         finally:
-            rows.unpersist()
+            batch.unpersist()
 
     return first.writeStream.option("checkpointLocation", out.checkpoint).foreachBatch(handle) \
         .trigger(**(trigger or {"availableNow": True})).start()
