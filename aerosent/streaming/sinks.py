@@ -9,6 +9,8 @@ replaces its own output instead of adding a second copy.
   batch holds the new values of the keys it changed; the current table is the
   newest version of every key.  Only changed keys are written per batch, so
   the write cost follows the input rate, not the size of the state.
+  ``compact`` writes the current table as a base (``base_upto=<n>``); readers
+  then read the newest base plus the batches after it.  Nothing is deleted.
 * ``SnapshotTable`` keeps a small result (a top-k feed) whole per batch; the
   current table is the newest snapshot.
 """
@@ -27,13 +29,33 @@ def batch_folder(path: str, batch_id: int) -> str:
     return f"{path.rstrip('/')}/{BATCH_COL}={int(batch_id)}"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    hpath, fs = _fs(spark, path)
     return fs.exists(hpath)
 
 
+def _numbered_folders(spark: SparkSession, path: str, prefix: str) -> list[int]:
+    """Numbers n of the committed ``<prefix>=<n>`` folders under ``path`` (a listing, no job)."""
+    if not _exists(spark, path):
+        return []
+    hpath, fs = _fs(spark, path)
+    out = []
+    for st in fs.listStatus(hpath):
+        name = st.getPath().getName()
+        if st.isDirectory() and name.startswith(prefix + "="):
+            folder = st.getPath().toString()
+            _, marker_fs = _fs(spark, folder)
+            if marker_fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder + "/_SUCCESS")):
+                out.append(int(name.split("=", 1)[1]))
+    return sorted(out)
+
+
 class VersionedTable:
     """Upserts by key, one folder per micro-batch; read the newest version of each key."""
 
@@ -45,17 +67,43 @@ class VersionedTable:
         df.write.mode("overwrite").parquet(batch_folder(self.path, batch_id))
 
     def current(self, spark: SparkSession, schema: str | None = None) -> DataFrame:
-        """The newest row of every key (NULL keys included) across all batches."""
-        if not _exists(spark, self.path):
+        """The newest row of every key (NULL keys included).
+
+        Reads the newest compacted base, if any, and the batches written after it.
+        """
+        batches = _numbered_folders(spark, self.path, BATCH_COL)
+        bases = _numbered_folders(spark, f"{self.path}/_compacted", "base_upto")
+        if not batches and not bases:
             if schema is None:
                 raise FileNotFoundError(self.path)
             return spark.createDataFrame([], schema)
-        versions = spark.read.parquet(self.path)
+        parts = []
+        upto = bases[-1] if bases else -1
+        if bases:
+            parts.append(spark.read.parquet(f"{self.path}/_compacted/base_upto={upto}")
+                         .withColumn(BATCH_COL, F.lit(upto)))
+        newer = [b for b in batches if b > upto]
+        if newer:
+            parts.append(spark.read.option("basePath", self.path)
+                         .parquet(*[batch_folder(self.path, b) for b in newer]))
+        versions = parts[0]
+        for p in parts[1:]:
+            versions = versions.unionByName(p)
         values = [c for c in versions.columns if c not in self.keys and c != BATCH_COL]
         newest = versions.groupBy(*self.keys).agg(
             F.max_by(F.struct(*values), F.col(BATCH_COL)).alias("_v"))
         return newest.select(*self.keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
+    def compact(self, spark: SparkSession) -> int | None:
+        """Write the current table as a base covering every batch so far; returns its batch id."""
+        batches = _numbered_folders(spark, self.path, BATCH_COL)
+        if not batches:
+            return None
+        upto = batches[-1]
+        self.current(spark).write.mode("overwrite") \
+            .parquet(f"{self.path}/_compacted/base_upto={upto}")
+        return upto
+
 
 class SnapshotTable:
     """A whole small result per micro-batch; read the newest snapshot."""
@@ -68,15 +116,11 @@ class SnapshotTable:
 
     def latest_before(self, spark: SparkSession, batch_id: int | None) -> DataFrame | None:
         """The newest snapshot written by a batch before ``batch_id`` (all batches when None)."""
-        if not _exists(spark, self.path):
-            return None
-        snaps = spark.read.parquet(self.path)
-        if batch_id is not None:
-            snaps = snaps.filter(F.col(BATCH_COL) < batch_id)
-        newest = snaps.agg(F.max(BATCH_COL)).first()[0]
-        if newest is None:
+        done = [b for b in _numbered_folders(spark, self.path, BATCH_COL)
+                if batch_id is None or b < batch_id]
+        if not done:
             return None
-        return spark.read.parquet(batch_folder(self.path, newest))
+        return spark.read.parquet(batch_folder(self.path, done[-1]))
 
     def current(self, spark: SparkSession) -> DataFrame | None:
         return self.latest_before(spark, None)

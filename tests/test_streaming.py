@@ -171,3 +171,13 @@ def test_labelling_stream_equals_batch_and_ids_continue(spark, scratch):
     archive = spark.read.text(f"{base}/archive").count()
     topic = spark.read.parquet(f"{base}/topic").count()
     assert archive == 2 and topic == 2
+
+
+def test_compaction_keeps_the_current_table(spark, scratch):
+    table = VersionedTable(f"{scratch}/v", ["k"])
+    table.write_batch(spark.createDataFrame([("a", 1), (None, 2), ("b", 3)], "k string, n bigint"), 0)
+    table.write_batch(spark.createDataFrame([("a", 5)], "k string, n bigint"), 1)
+    before = _as_set(table.current(spark))
+    assert table.compact(spark) == 1
+    table.write_batch(spark.createDataFrame([("b", 7)], "k string, n bigint"), 2)
+    assert _as_set(table.current(spark)) == (before - {("b", 3)}) | {("b", 7)}
