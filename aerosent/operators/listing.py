@@ -96,12 +96,20 @@ def first_sightings(tagged: DataFrame) -> DataFrame:
                         F.col("_s.body").alias("body"), F.col("_s.created_utc").alias("created_utc"))
 
 
+def drop_empty_text(df: DataFrame, text: str = "text") -> DataFrame:
+    """Drop rows whose cleaned text is empty (or NULL)."""
+    return df.filter(F.length(text) > 0)
+
+
 def clean_comments(first: DataFrame) -> DataFrame:
-    """Cleaned text and second-precision UTC time of first sightings; empty texts dropped."""
-    return first.select("comment_id", "fetch_seq", "pos", "airline",
-                        format_epoch("created_utc").alias("event_time"),
-                        clean_text("body").alias("text")) \
-        .filter(F.length("text") > 0)
+    """Cleaned text and second-precision UTC time of first sightings; empty texts dropped.
+
+    Cleaning comes after de-duplication, so an empty first sighting hides later
+    full ones, as in the crawler.
+    """
+    return drop_empty_text(first.select("comment_id", "fetch_seq", "pos", "airline",
+                                        format_epoch("created_utc").alias("event_time"),
+                                        clean_text("body").alias("text")))
 
 
 def repeat_sightings(sightings: DataFrame) -> DataFrame:
