@@ -7,11 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aerosent.operators.partitioning import materialize_small
+
 # Dimension tables (a source map, a lexicon, word vectors) are broadcast only
 # when they hold at most this many rows; otherwise the planner chooses.
 DEFAULT_BROADCAST_ROWS = 1_000_000
-# Densifying makes one row per (bucket, series); the series are read once to
-# the driver and must be at most this many.
+# Densifying makes one row per (bucket, series); a scope may have at most this
+# many series (checked while the job runs).
 MAX_SERIES = 10_000
 
 
@@ -26,19 +28,6 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     return F.broadcast(df) if n <= max_rows else df
 
 
-def distinct_series(df: DataFrame, series_col: str, max_series: int = MAX_SERIES) -> list:
-    """The distinct values of a low-cardinality series column, sorted (NULL first).
-
-    Raises when there are more than ``max_series`` values instead of silently
-    producing a huge grid.
-    """
-    rows = df.select(series_col).distinct().limit(max_series + 1).collect()
-    if len(rows) > max_series:
-        raise ValueError(f"{series_col} has more than {max_series} distinct values")
-    vals = [r[0] for r in rows]
-    return sorted(vals, key=lambda v: (v is not None, v if v is not None else ""))
-
-
 def densify(counts: DataFrame, group_cols: Sequence[str], series_col: str, value_col: str,
             fill=0, series_scope: Sequence[str] = (), max_series: int = MAX_SERIES) -> DataFrame:
     """Give every observed series a value at every observed group, ``fill`` where absent.
@@ -46,33 +35,38 @@ def densify(counts: DataFrame, group_cols: Sequence[str], series_col: str, value
     ``counts`` holds at most one row per (group_cols, series).  The groups are
     the distinct ``group_cols`` values present; no empty group is created.  With
     ``series_scope`` (a prefix of ``group_cols``, e.g. the airline) each scope
-    only gets the series it has itself.  A present cell keeps its value, even a
-    NULL one.
+    only gets the series it has itself; without it every group gets every
+    series.  A present cell keeps its value, even a NULL one; NULL is a series
+    like any other.
 
-    The series list is small and read once; each group row is expanded by an
-    array of series indexes (no join fans out on a hot key), then matched back
-    to its values by an equi-join on (group, series index).
+    No driver round trip: each group's cells are folded into one row
+    (at most one entry per series), the series set of each scope is taken from
+    those rows (checked at run time against ``max_series``), and every group
+    row is expanded by its scope's set, looking values up in its own cells.
+    The only join attaches the small per-scope sets; without a scope there is
+    a single set, broadcast as one row.  The folded cells (one row per group)
+    are computed once (``materialize_small``), so the input is read once.
     """
     group_cols = list(group_cols)
-    scope = list(series_scope)
-    series = distinct_series(counts, series_col, max_series)
-    spark = counts.sparkSession
-    index = spark.createDataFrame([(i, s) for i, s in enumerate(series)],
-                                  f"_k int, {series_col} {dict(counts.dtypes)[series_col]}")
-    keyed = counts.join(F.broadcast(index), counts[series_col].eqNullSafe(index[series_col])) \
-        .select(*[counts[c] for c in group_cols], index["_k"], counts[value_col])
-    if scope:
-        scope_series = keyed.groupBy(*scope).agg(F.array_sort(F.collect_set("_k")).alias("_ks"))
-        groups = keyed.select(*group_cols).distinct().join(scope_series, scope)
-        grid = groups.select(*group_cols, F.explode("_ks").alias("_k"))
+    cells = materialize_small(counts.groupBy(*group_cols).agg(F.collect_list(F.struct(
+        F.col(series_col).alias("s"), F.col(value_col).alias("v"))).alias("_cells")))
+    if series_scope:
+        keys, keyed = list(series_scope), cells
     else:
-        groups = keyed.select(*group_cols).distinct()
-        grid = groups.select(*group_cols, F.explode(F.sequence(F.lit(0), F.lit(len(series) - 1)))
-                             .alias("_k")) if series else groups.select(*group_cols, F.lit(None).cast("int").alias("_k")).limit(0)
-    vals = keyed.select(*[F.col(c).alias(f"_v_{c}") for c in group_cols],
-                        F.col("_k").alias("_v_k"), F.col(value_col).alias("_v_val"))
-    cond = [grid["_k"] == vals["_v_k"]] + [grid[c].eqNullSafe(vals[f"_v_{c}"]) for c in group_cols]
-    filled = grid.join(vals, cond, "left").select(
-        *[grid[c] for c in group_cols], grid["_k"],
-        F.when(vals["_v_k"].isNull(), F.lit(fill)).otherwise(vals["_v_val"]).alias(value_col))
-    return filled.join(F.broadcast(index), "_k").select(*group_cols, series_col, value_col)
+        # Every group row carries the same key, computed from the row so the
+        # join stays an equi-join on a broadcast one-row set.
+        keys = ["_scope"]
+        keyed = cells.withColumn("_scope", F.pmod(F.xxhash64(*group_cols), F.lit(1)))
+    sets = keyed.select(*keys, F.explode("_cells").alias("_c")) \
+        .groupBy(*keys).agg(F.collect_set(F.struct(F.col("_c.s").alias("s"))).alias("_ss"))
+    sets = sets.withColumn("_ss", F.when(F.size("_ss") > max_series, F.raise_error(
+        F.lit(f"{series_col} has more than {max_series} distinct values"))).otherwise(F.col("_ss")))
+    joined = keyed.join(sets if series_scope else F.broadcast(sets), keys)
+
+    def cell(e):
+        found = F.try_element_at(F.filter("_cells", lambda c: c["s"].eqNullSafe(e["s"])), F.lit(1))
+        return F.struct(e["s"].alias("s"),
+                        F.when(found.isNull(), F.lit(fill)).otherwise(found["v"]).alias("v"))
+
+    dense = joined.select(*group_cols, F.explode(F.transform("_ss", cell)).alias("_d"))
+    return dense.select(*group_cols, F.col("_d.s").alias(series_col), F.col("_d.v").alias(value_col))

@@ -19,3 +19,19 @@ def spread_for_cpu(df: DataFrame, min_partitions: int | None = None) -> DataFram
     if df.rdd.getNumPartitions() >= target:
         return df
     return df.repartition(target)
+
+
+def materialize_small(df: DataFrame) -> DataFrame:
+    """Compute a small intermediate result once and cut its lineage.
+
+    Uses a reliable checkpoint under the session's checkpoint folder (shared
+    storage on a cluster), so the plans that use the result several times read
+    it instead of re-reading their input, and a lost executor does not force
+    a recomputation.  Without a checkpoint folder the DataFrame is returned
+    unchanged.
+    """
+    if df.isStreaming:
+        return df
+    if df.sparkSession.sparkContext._jsc.sc().getCheckpointDir().isDefined():
+        return df.checkpoint(eager=True)
+    return df
