@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from aerosent.functions import (check_seconds, clock_label, display_label, or_unknown,
                                 sentiment_weight, time_bucket)
 from aerosent.operators.joins import densify
+from aerosent.operators.partitioning import materialize_small
 
 
 def require_airline(airline: str | None) -> str:
@@ -111,8 +112,12 @@ def sentiment_trend(comments: DataFrame, seconds: int = 5, n: int = 20) -> DataF
 
 
 def trend_from_counts(counts: DataFrame, n: int = 20) -> DataFrame:
-    """``sentiment_trend`` from maintained (time_bucket, display label, total_count) rows."""
-    kept = keep_latest_buckets(counts.filter(F.col("total_count") > 0), n)
+    """``sentiment_trend`` from (time_bucket, display label, total_count) rows.
+
+    The counts are small (one row per bucket and label) and feed both the
+    choice of buckets and the rows kept, so they are computed once.
+    """
+    kept = keep_latest_buckets(materialize_small(counts.filter(F.col("total_count") > 0)), n)
     dense = densify(kept, ["time_bucket"], "sentiment", "total_count", fill=0)
     return _with_time_label(dense).select("time_bucket", "time_label", "sentiment", "total_count")
 
@@ -153,8 +158,8 @@ def score_trend(comments: DataFrame, interval_sec: int = 5, n: int = 20,
 
 
 def score_trend_from_cells(scores: DataFrame, n: int = 20, fill: float | None = 0.0) -> DataFrame:
-    """``score_trend`` from maintained (airline, time_bucket, avg_score) cells."""
-    kept = keep_latest_buckets(scores, n)
+    """``score_trend`` from (airline, time_bucket, avg_score) cells, computed once."""
+    kept = keep_latest_buckets(materialize_small(scores), n)
     dense = densify(kept, ["time_bucket"], "airline", "avg_score", fill=fill)
     return _with_time_label(dense).select("time_bucket", "time_label", "airline", "avg_score")
 
