@@ -43,9 +43,10 @@ def _with_range(df: DataFrame, order_col: str, splits: list[float]) -> DataFrame
 
 
 def default_num_ranges(df: DataFrame) -> int:
+    """One range per shuffle partition, so each window task holds about one partition's rows."""
     spark = df.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    return max(1, min(parts, 1024))
+    return max(1, min(parts, 100_000))
 
 
 def running_aggregates(
@@ -60,8 +61,8 @@ def running_aggregates(
 
     ``aggregates`` maps an output name to ``(kind, expr)`` with kind ``"sum"``
     or ``"max"``.  ``inclusive`` decides whether a row's own value counts.
-    The first order column decides the ranges; together the order columns must
-    order rows within a partition key without ties.  Sums of nothing are 0,
+    The first order column decides the ranges and must be numeric; together
+    the order columns must order rows within a partition key without ties.  Sums of nothing are 0,
     maxima of nothing NULL.
     """
     order_cols = list(order_cols)
