@@ -34,9 +34,6 @@ class LabellingOutputs:
         self.ids = f"{base}/ids"
         self.checkpoint = f"{base}/checkpoint"
 
-    def labelled(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.rows).select(*LABELLED_COLUMNS)
-
 
 def _next_id(ids: SnapshotTable, spark: SparkSession, batch_id: int) -> int:
     prev = ids.latest_before(spark, batch_id)
