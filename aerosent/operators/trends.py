@@ -157,6 +157,18 @@ def score_trend(comments: DataFrame, interval_sec: int = 5, n: int = 20,
     return score_trend_from_cells(scores, n, fill)
 
 
+def score_history(comments: DataFrame, interval_sec: int = 3600,
+                  fill: float | None = 0.0) -> DataFrame:
+    """Per-airline scores over every non-empty bucket of the whole history, filled like ``score_trend``.
+
+    For long-range views (hourly by default): the bucket count follows the
+    time range, not the number of comments.
+    """
+    scores = bucket_scores(comments, interval_sec, airline_col=or_unknown("airline"))
+    dense = densify(materialize_small(scores), ["time_bucket"], "airline", "avg_score", fill=fill)
+    return _with_time_label(dense).select("time_bucket", "time_label", "airline", "avg_score")
+
+
 def score_trend_from_cells(scores: DataFrame, n: int = 20, fill: float | None = 0.0) -> DataFrame:
     """``score_trend`` from (airline, time_bucket, avg_score) cells, computed once."""
     kept = keep_latest_buckets(materialize_small(scores), n)

@@ -335,3 +335,20 @@ WITH l AS ({_LATENESS_SQL})
 SELECT q, quantile_disc(lateness, q)::DOUBLE AS lateness_seconds
 FROM l, (VALUES (0.5), (0.9), (0.99), (0.999)) AS t(q) GROUP BY q
 """
+
+
+def hourly_score_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly per-airline sentiment scores over the whole history, 0.0 where an airline is silent."""
+    return ops.score_history(_comments(spark, tables_dir), 3600)
+
+
+HOURLY_SCORE_TREND_SQL = f"""
+WITH r AS (SELECT coalesce(nullif(airline, ''), 'Unknown') AS airline, {_bucket_sql(3600)} AS time_bucket,
+                  {_WEIGHT_SQL} AS w
+           FROM stream_comments WHERE event_time IS NOT NULL),
+c AS (SELECT airline, time_bucket, avg(w)::DOUBLE AS avg_score FROM r GROUP BY 1, 2),
+b AS (SELECT DISTINCT time_bucket FROM c), a AS (SELECT DISTINCT airline FROM c)
+SELECT b.time_bucket, strftime(timezone('UTC', b.time_bucket), '%H:%M:%S') AS time_label, a.airline,
+       CASE WHEN c.time_bucket IS NULL THEN 0.0 ELSE c.avg_score END AS avg_score
+FROM b CROSS JOIN a LEFT JOIN c ON c.time_bucket = b.time_bucket AND c.airline = a.airline
+"""

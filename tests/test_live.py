@@ -22,6 +22,7 @@ CASES = [
     (jobs.live_airline_scores, jobs.LIVE_AIRLINE_SCORES_SQL),
     (jobs.assign_ids, jobs.ASSIGN_IDS_SQL),
     (jobs.lateness_profile, jobs.LATENESS_PROFILE_SQL),
+    (jobs.hourly_score_trend, jobs.HOURLY_SCORE_TREND_SQL),
 ]
 
 
