@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,9 +24,7 @@ Q = 8
 #: Long benchmark items are searched piece by piece; shorter ones than the least say too little.
 PIECE, LEAST = 512, 40
 ITEMS_PER_PASS = 20_000
-_TABLE_BITS = 22
 _FOLD = np.arange(256, dtype=np.uint8)
-_FOLD[65:91] += 32
 _FOLD[WHITE] = 32
 
 
@@ -36,8 +35,9 @@ def _qgrams(data: np.ndarray) -> np.ndarray:
     return np.ndarray((len(data) - Q + 1,), "<u8", np.ascontiguousarray(data), strides=(1,)).astype(np.uint64)
 
 
-def _slot(grams: np.ndarray) -> np.ndarray:
-    return (grams * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - _TABLE_BITS)
+def _slot(grams: np.ndarray, size: int) -> np.ndarray:
+    """A place for each q-gram in a table of size 2**n."""
+    return (grams * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(65 - size.bit_length())
 
 
 @dataclass
@@ -56,7 +56,7 @@ class PassageIndex:
     def build(cls, items: list[tuple[int, str]], edit_rate: float) -> PassageIndex:
         owners, pieces = [], []
         for item, text in items:
-            data = _FOLD[np.frombuffer(text.strip().encode("utf-8", "replace"), np.uint8)]
+            data = _FOLD[np.frombuffer(text.strip().lower().encode("utf-8", "replace"), np.uint8)]
             if len(data) >= LEAST:
                 for part in np.array_split(data, -(-len(data) // PIECE)):
                     owners.append(item)
@@ -69,8 +69,8 @@ class PassageIndex:
         place = np.arange(len(flat)) - np.repeat(np.cumsum(counts) - counts, counts)
         order = np.argsort(flat, kind="stable")
         grams, starts = np.unique(flat[order], return_index=True)
-        table = np.zeros(1 << _TABLE_BITS, bool)
-        table[_slot(grams)] = True
+        table = np.zeros(1 << max(16, (16 * len(grams)).bit_length()), bool)
+        table[_slot(grams, len(table))] = True
         return cls(np.array(owners, np.int64), pieces, edits, grams, np.append(starts, len(flat)),
                    np.stack([piece, place], axis=1)[order], table)
 
@@ -78,7 +78,7 @@ class PassageIndex:
         """Row, piece, position (bytes) and edits of every passage in a slice."""
         data = _FOLD[part.data]
         grams = _qgrams(data)
-        at = np.flatnonzero(self.table[_slot(grams)])
+        at = np.flatnonzero(self.table[_slot(grams, len(self.table))])
         if not len(at) or not len(self.grams):
             return []
         g = np.minimum(np.searchsorted(self.grams, grams[at]), len(self.grams) - 1)
@@ -120,7 +120,7 @@ class PassageIndex:
             rows[i, : lengths[i]] = self.pieces[p]
         base = start - e - 1
         k = np.arange(reach)
-        inside = lambda at: (at >= low[:, None]) & (at <= high[:, None])
+        inside = lambda at: (at >= low[:, None]) & (at <= high[:, None])
         far = 1 << 20
         cost = np.where(inside(base[:, None] + k), 0, far)  # the part may begin anywhere in the band
         final = np.full(len(piece), far)
@@ -142,7 +142,7 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, edit_rate: fl
     docs has doc_id and text, benchmark has item_id and text.  Returns one row per
     document row and item found: doc_id, item_id, at (the first byte of the passage,
     to within the edits) and edits (of the best occurrence).  Documents without a
-    passage have no row.  Letter case (A-Z) and the kind of white space don't
+    passage have no row.  Letter case and the kind of white space don't
     count.  An occurrence may have edit_rate edits per character (UTF-8 byte); of
     items over PIECE bytes any whole piece is enough.  Items under LEAST
     bytes and NULL texts match nothing.  A benchmark of any size is searched in
@@ -162,7 +162,7 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, edit_rate: fl
         def run(batches: Iterator[pa.RecordBatch], index=index) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 best: dict[tuple[int, int], tuple[int, int]] = {}
-                for part in text_slices(batch.column(1)):
+                for part in text_slices(pc.utf8_lower(batch.column(1))):
                     for row, piece, at, edits in index.value.find(part):
                         key = (part.first + row, int(index.value.items[piece]))
                         best[key] = min(best.get(key, (edits, at)), (edits, at))

@@ -69,7 +69,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), max_epoch
                .withColumn("_whole", F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size")))
                            .otherwise(0))
                .withColumn("_rest", F.col("target") - F.col("_whole") * F.col("source_size")))
-    same = lambda a, b: a["source"].eqNullSafe(b["source"])
+    same = lambda a, b: a["source"].eqNullSafe(b["source"])
     before = Window.partitionBy("source").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     running = slices.withColumn("_before", F.coalesce(F.sum("_words").over(before), F.lit(0)))
     cut = (targets.join(running, same(targets, running)).where(F.col("_before") <= F.col("_rest"))

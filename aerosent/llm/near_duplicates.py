@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aerosent.llm.components import connected_components
@@ -66,7 +66,7 @@ def super_minhash(sets: np.ndarray, bounds: np.ndarray, slots: int) -> np.ndarra
     owner = np.repeat(np.arange(n), np.diff(bounds))
     order = None
     for j in range(slots):
-        draw = mix(sets + np.uint64(j + 1) * np.uint64(0xD1B54A32D192ED03))
+        draw = mix(sets + np.uint64((j + 1) * 0xD1B54A32D192ED03 % (1 << 64)))
         pick = j + ((draw >> np.uint64(32)) * np.uint64(slots - j) >> np.uint64(32)).astype(np.int64)
         if order is None:
             slot = pick
@@ -133,8 +133,13 @@ def link_block(sets: list[np.ndarray], threshold: int, split: int = 0) -> list[t
     return links
 
 
+def row_hash() -> Column:
+    """Identifies a document by id and text; equal rows are the same document."""
+    return F.xxhash64("doc_id", "text")
+
+
 def _fingerprints(docs: DataFrame, words: int) -> DataFrame:
-    """Per row of docs: doc_id, text_hash, n_bytes, n_shingles, a hash of its set and the keys of its bands."""
+    """Per row of docs: doc_id, row, n_bytes, n_shingles, a hash of its set and the keys of its bands."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         place = mix(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64)) | np.uint64(1)
@@ -152,11 +157,11 @@ def _fingerprints(docs: DataFrame, words: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [*(batch.column(i).slice(part.first, len(part)) for i in range(3)),
                      pa.array(count), pa.array(whole, mask=~full), keys],
-                    ["doc_id", "text_hash", "n_bytes", "n_shingles", "node", "bands"])
+                    ["doc_id", "row", "n_bytes", "n_shingles", "node", "bands"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return (docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.octet_length("text").cast("long").alias("n_bytes"), "text")
-            .mapInArrow(run, f"doc_id {kind}, text_hash long, n_bytes long, n_shingles long, node long, bands array<long>"))
+    return (docs.select("doc_id", row_hash().alias("row"), F.octet_length("text").cast("long").alias("n_bytes"), "text")
+            .mapInArrow(run, f"doc_id {kind}, row long, n_bytes long, n_shingles long, node long, bands array<long>"))
 
 
 def _compare(members: DataFrame, words: int, threshold: int) -> DataFrame:
@@ -196,7 +201,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, threshold: int = 80) -> Dat
 
     A-Z count as a-z; words are what white space separates.  Returns per row of
     docs: doc_id, n_shingles, component_id (the least doc_id linked to it over any
-    number of links, itself included) and kept (it is that doc_id).  A text without
+    number of links, itself included), kept (it is that doc_id), group (names the
+    component; NULL without words) and row (see row_hash).  A text without
     words has no shingles and no links.  Rows with a NULL doc_id are compared too;
     where a whole component has no id, component_id and kept are NULL.
 
@@ -207,19 +213,19 @@ def near_duplicates(docs: DataFrame, words: int = 5, threshold: int = 80) -> Dat
     """
     prints = saved(_fingerprints(docs, words), "fingerprints")
     nodes = (prints.where(F.col("node").isNotNull())
-             .groupBy("node").agg(F.min("doc_id").alias("least_id"), F.min(F.struct("doc_id", "text_hash", "n_bytes")).alias("row")))
+             .groupBy("node").agg(F.min("doc_id").alias("least_id"), F.min(F.struct("row", "n_bytes")).alias("text")))
     bands = prints.select("node", F.explode("bands").alias("band")).distinct()
     hubs = bands.groupBy("band").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where(F.col("hub") < F.col("last"))
     near = bands.join(hubs, "band").select(F.col("node").alias("a"), F.col("hub").alias("b"))
-    groups = saved(nodes.join(connected_components(near), "node").select("node", "component", "row.*"), "candidates")
+    groups = saved(nodes.join(connected_components(near), "node").select("node", "component", "text.*"), "candidates")
     links = saved(_compare(_blocks(docs, groups), words, threshold), "near-links")
     joined = (nodes.join(connected_components(links), "node", "left")
               .select("node", "least_id", F.coalesce("component", "node").alias("component")))
     least = joined.groupBy("component").agg(F.min("least_id").alias("component_id"))
-    ids = saved(joined.join(least, "component").select("node", "component_id"), "components")
-    return (prints.select("doc_id", "n_shingles", "node").join(ids, "node", "left")
+    ids = saved(joined.join(least, "component").select("node", "component_id", F.col("component").alias("group")), "components")
+    return (prints.select("doc_id", "row", "n_shingles", "node").join(ids, "node", "left")
             .withColumn("component_id", F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("component_id")))
-            .select("doc_id", "n_shingles", "component_id", (F.col("doc_id") == F.col("component_id")).alias("kept")))
+            .select("doc_id", "n_shingles", "component_id", (F.col("doc_id") == F.col("component_id")).alias("kept"), "group", "row"))
 
 
 def _blocks(docs: DataFrame, groups: DataFrame) -> DataFrame:
@@ -229,8 +235,19 @@ def _blocks(docs: DataFrame, groups: DataFrame) -> DataFrame:
     dealt = (groups.join(parts, "component")
              .withColumn("own", F.pmod(F.xxhash64("node"), "parts"))
              .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
-             .select("doc_id", "text_hash", "node", (F.col("own") > F.col("other")).cast("int").alias("side"),
+             .select("row", "node", (F.col("own") > F.col("other")).cast("int").alias("side"),
                      F.xxhash64("component", F.least("own", "other"), F.greatest("own", "other")).alias("block")))
-    texts = docs.select(F.col("doc_id").alias("_id"), "text").where(F.col("text").isNotNull())
-    return (texts.join(dealt, F.col("_id").eqNullSafe(F.col("doc_id")) & (F.xxhash64("text") == F.col("text_hash")))
+    return (docs.where(F.col("text").isNotNull()).select(row_hash().alias("row"), "text").join(dealt, "row")
             .select("block", "side", "node", "text"))
+
+
+def drop_near_duplicates(docs: DataFrame, words: int = 5, threshold: int = 80) -> DataFrame:
+    """The rows of docs without near duplicates: of each group the one with the least doc_id stays.
+
+    Rows without words stay, but of rows equal in doc_id and text only one does.
+    """
+    groups = near_duplicates(docs, words, threshold)
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "row"))["row"]
+    rows = (groups.where(F.col("group").isNotNull()).groupBy("group").agg(first.alias("_row")).select("_row")
+            .unionByName(groups.where(F.col("group").isNull()).select(F.col("row").alias("_row"))))
+    return docs.withColumn("_row", row_hash()).join(rows, "_row", "left_semi").dropDuplicates(["_row"]).select(*docs.columns)

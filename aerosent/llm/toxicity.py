@@ -16,7 +16,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from aerosent.llm.textbytes import TextSlice, span_hash, text_slices
 
@@ -82,7 +81,7 @@ class ToxicityModel:
     @classmethod
     def fresh(cls, seed: int = 7) -> ToxicityModel:
         rng = np.random.default_rng(seed)
-        draw = lambda *shape: rng.normal(0, shape[0] ** -0.5, shape).astype(np.float32)
+        draw = lambda *shape: rng.normal(0, shape[0] ** -0.5, shape).astype(np.float32)
         p = {"word": np.zeros((WORD_ROWS, WIDTH), np.float32), "char": np.zeros((CHAR_ROWS, WIDTH), np.float32),
              "attend": draw(2 * HIDDEN), "out": draw(2 * HIDDEN), "bias": np.zeros(1, np.float32)}
         for d in "fb":
@@ -212,7 +211,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, toxic_docs: int = 600, clea
     """
     truth = (labels.where(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull())
              .groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
-    pick = lambda label, n: truth.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(n)
+    pick = lambda label, n: truth.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(n)
     sample = F.broadcast(pick(1, toxic_docs).unionByName(pick(0, clean_docs)))
     rows = (docs.select("doc_id", "text").where(F.col("text").isNotNull()).join(sample, "doc_id")
             .groupBy("doc_id").agg(F.min("text").alias("text"), F.min("toxic").alias("toxic"))

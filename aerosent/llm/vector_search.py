@@ -63,8 +63,8 @@ def search_vectors(vectors: DataFrame, k: int = 5, every: int = 50, scale: int =
     is_query = F.col("vec_id") % every == 0
     counts = vectors.agg(F.count("*").alias("n"), F.count(F.when(is_query, 1)).alias("q")).first()
     q_blocks, c_blocks = counts["q"] // query_block + 1, counts["n"] // candidate_block + 1
-    block = lambda n: F.pmod(F.xxhash64("vec_id"), F.lit(n))
-    everywhere = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)).cast("array<bigint>"))
+    block = lambda n: F.pmod(F.xxhash64("vec_id"), F.lit(n))
+    everywhere = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)).cast("array<bigint>"))
     queries = usable.where(is_query).select("dim", block(q_blocks).alias("qb"), everywhere(c_blocks).alias("cb"), "vec_id", "v")
     candidates = usable.select("dim", everywhere(q_blocks).alias("qb"), block(c_blocks).alias("cb"), "vec_id", "v")
 
