@@ -21,21 +21,17 @@ def ensure_utc(spark: SparkSession) -> SparkSession:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder for working data, named by ``spark.checkpoint.dir``.
 
     Jobs that persist models, stream checkpoints or intermediate tables put
-    them below this folder, which on a cluster must be shared storage.  The
-    setting is read from the session; callers set it when it is missing.
+    them below this folder, which on a cluster must be shared storage.  Where
+    the setting is missing, a folder in the session's warehouse serves, which
+    all executors reach as well.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         jsc_dir = spark.sparkContext._jsc.sc().getCheckpointDir()
-        if jsc_dir.isDefined():
-            root = jsc_dir.get()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder "
-            "before running jobs that write working data")
+        root = jsc_dir.get() if jsc_dir.isDefined() else f"{spark.conf.get('spark.sql.warehouse.dir')}/_work"
     return root.rstrip("/")
 
 
