@@ -18,10 +18,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aerosent.llm.components import connected_components
-from aerosent.llm.storage import saved
+from aerosent.llm.storage import broadcast_keys, saved
 from aerosent.llm.textbytes import TextSlice, mix, span_hash, text_slices
 
-BANDS, ROWS = 32, 6
+#: Sets with a similarity of 80 % share no band once in 14,000 pairs, those with 85 % once in a million.
+BANDS, ROWS = 24, 5
 #: Bounds of a block in which all documents are compared with each other.
 BLOCK_DOCS, BLOCK_BYTES = 1024, 8 << 20
 _PLACES = mix(np.arange(1, 65, dtype=np.uint64)) | np.uint64(1)
@@ -214,7 +215,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, threshold: int = 80) -> Dat
     prints = saved(_fingerprints(docs, words), "fingerprints")
     nodes = (prints.where(F.col("node").isNotNull())
              .groupBy("node").agg(F.min("doc_id").alias("least_id"), F.min(F.struct("row", "n_bytes")).alias("text")))
-    bands = prints.select("node", F.explode("bands").alias("band")).distinct()
+    bands = prints.select("node", F.explode("bands").alias("band"))
     hubs = bands.groupBy("band").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where(F.col("hub") < F.col("last"))
     near = bands.join(hubs, "band").select(F.col("node").alias("a"), F.col("hub").alias("b"))
     groups = saved(nodes.join(connected_components(near), "node").select("node", "component", "text.*"), "candidates")
@@ -237,8 +238,8 @@ def _blocks(docs: DataFrame, groups: DataFrame) -> DataFrame:
              .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
              .select("row", "node", (F.col("own") > F.col("other")).cast("int").alias("side"),
                      F.xxhash64("component", F.least("own", "other"), F.greatest("own", "other")).alias("block")))
-    return (docs.where(F.col("text").isNotNull()).select(row_hash().alias("row"), "text").join(dealt, "row")
-            .select("block", "side", "node", "text"))
+    texts = docs.where(F.col("text").isNotNull()).select(row_hash().alias("row"), "text")
+    return texts.join(broadcast_keys(saved(dealt, "blocks")), "row").select("block", "side", "node", "text")
 
 
 def drop_near_duplicates(docs: DataFrame, words: int = 5, threshold: int = 80) -> DataFrame:
@@ -246,8 +247,15 @@ def drop_near_duplicates(docs: DataFrame, words: int = 5, threshold: int = 80) -
 
     Rows without words stay, but of rows equal in doc_id and text only one does.
     """
-    groups = near_duplicates(docs, words, threshold)
+    groups = saved(near_duplicates(docs, words, threshold).select("doc_id", "group", "row"), "groups")
     first = F.min(F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "row"))["row"]
-    rows = (groups.where(F.col("group").isNotNull()).groupBy("group").agg(first.alias("_row")).select("_row")
-            .unionByName(groups.where(F.col("group").isNull()).select(F.col("row").alias("_row"))))
-    return docs.withColumn("_row", row_hash()).join(rows, "_row", "left_semi").dropDuplicates(["_row"]).select(*docs.columns)
+    chosen = groups.where(F.col("group").isNotNull()).groupBy("group").agg(first.alias("chosen"))
+    members = groups.groupBy("row").agg(F.first("group").alias("group"), F.count("*").alias("n"))
+    rows = members.join(chosen, "group", "left").withColumn("goes", F.coalesce(F.col("row") != F.col("chosen"), F.lit(False)))
+    # few rows go, and few repeat as a whole: the others pass without a shuffle
+    apart = saved(rows.where(F.col("goes") | (F.col("n") > 1)).select(F.col("row").alias("_row"), "goes"), "apart")
+    repeated = saved(apart.where(~F.col("goes")).select("_row"), "repeated")
+    keyed = docs.select(row_hash().alias("_row"), F.struct(*docs.columns).alias("_document"))
+    return (keyed.join(broadcast_keys(apart.select("_row")), "_row", "left_anti")
+            .unionByName(keyed.join(broadcast_keys(repeated), "_row", "left_semi").dropDuplicates(["_row"]))
+            .select("_document.*"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from aerosent.session import work_dir
 
@@ -16,3 +17,12 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     path = work_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def broadcast_keys(keys: DataFrame, most: int = 2_000_000) -> DataFrame:
+    """Mark a saved table of a few numbers a row for broadcast if it has at most `most` rows.
+
+    That is 50 to 150 MB on an executor.  A larger table stays as it is, and the
+    planner joins it by a shuffle.  Counting reads the files' footers only.
+    """
+    return F.broadcast(keys) if keys.count() <= most else keys

@@ -23,6 +23,8 @@ WINDOW, STRIDE = 64, 48
 WORD_ROWS, CHAR_ROWS = 1 << 14, 1 << 17
 WIDTH, HIDDEN = 8, 8
 NGRAMS = (4, 5)
+#: Updates in one pass over the training texts, at least.
+LEAST_STEPS = 40
 #: Everything but ASCII letters, digits and non-ASCII characters separates words.
 _SEPARATORS = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 
@@ -167,7 +169,7 @@ class ToxicityModel:
         return _sigmoid(np.maximum.reduceat(logits, np.cumsum(w.per_text) - w.per_text).astype(np.float64))
 
 
-def train(texts: list[str], labels: np.ndarray, epochs: int = 5, rate: float = 0.02, seed: int = 7) -> ToxicityModel:
+def train(texts: list[str], labels: np.ndarray, epochs: int = 5, rate: float = 0.01, seed: int = 7) -> ToxicityModel:
     """Fit the network with Adam on labelled texts.
 
     Only some windows of a toxic text are toxic.  The first epoch gives every
@@ -176,8 +178,9 @@ def train(texts: list[str], labels: np.ndarray, epochs: int = 5, rate: float = 0
     """
     model, rng = ToxicityModel.fresh(seed), np.random.default_rng(seed)
     order = rng.permutation(len(texts))
+    shuffled = pa.array([texts[i] for i in order], pa.large_string())
     parts = [(windows_of(s), labels[order][s.first: s.first + len(s)].astype(np.float32))
-             for s in text_slices(pa.array([texts[i] for i in order], pa.large_string()), 1 << 17)]
+             for s in text_slices(shuffled, min(1 << 17, shuffled.nbytes // LEAST_STEPS + 1))]
     mean = {k: np.zeros_like(v) for k, v in model.p.items()}
     square = {k: np.zeros_like(v) for k, v in model.p.items()}
     step = 0

@@ -16,7 +16,7 @@ from aerosent.llm.language import UNKNOWN, detect_language, fit_language
 from aerosent.llm.mixing import mix_sources
 from aerosent.llm.near_duplicates import drop_near_duplicates, row_hash
 from aerosent.llm.sharding import balanced_tree, shard_of
-from aerosent.llm.storage import saved
+from aerosent.llm.storage import broadcast_keys, saved
 from aerosent.sources.tables import read_table
 
 SHARDS = 8
@@ -26,7 +26,13 @@ def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
     """Drop documents in no language (no text, or not one letter) and fill in a missing lang."""
     named = {f"_{i}": c for i, c in enumerate(docs.columns)}
     source = docs.select(*(F.col(c).alias(n) for n, c in named.items()), "text")
-    found = detect_language(source, fit_language(docs), list(named)).where(F.col("lang_pred") != UNKNOWN)
+    model = fit_language(docs)
+    found = detect_language(source, model, list(named))
+    if model.languages:
+        found = found.where(F.col("lang_pred") != UNKNOWN)
+    else:  # nothing to learn from: only texts without a letter are in no language for certain
+        found = found.withColumn("lang_pred", F.lit(None).cast("string"))
+        found = found.where(F.col(f"_{docs.columns.index('text')}").rlike(r"\p{L}"))
     return found.select(*((F.coalesce(n, "lang_pred") if c == "lang" else F.col(n)).alias(c) for n, c in named.items()))
 
 
@@ -40,7 +46,8 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str
     keyed = docs.select(row_hash().alias("doc_id"), "text")
     leaks = find_benchmark_passages(keyed, read_table(spark, tables_dir, "benchmark"))
     leaks = saved(leaks.select(F.col("doc_id").alias("_row")).distinct(), "leaks")
-    return docs.withColumn("_row", row_hash()).join(leaks, "_row", "left_anti").select(*docs.columns)
+    keyed = docs.select(row_hash().alias("_row"), F.struct(*docs.columns).alias("_document"))
+    return keyed.join(broadcast_keys(leaks), "_row", "left_anti").select("_document.*")
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
