@@ -169,7 +169,7 @@ class ToxicityModel:
         return _sigmoid(np.maximum.reduceat(logits, np.cumsum(w.per_text) - w.per_text).astype(np.float64))
 
 
-def train(texts: list[str], labels: np.ndarray, epochs: int = 5, rate: float = 0.01, seed: int = 7) -> ToxicityModel:
+def train(texts: list[str], labels: np.ndarray, epochs: int = 8, rate: float = 0.005, seed: int = 7) -> ToxicityModel:
     """Fit the network with Adam on labelled texts.
 
     Only some windows of a toxic text are toxic.  The first epoch gives every
