@@ -1,5 +1,6 @@
 """Column expressions used across the operators; all run inside the JVM."""
 
+from aerosent.functions.json import parse_json_value
 from aerosent.functions.labels import (LABELS, UNKNOWN, capitalize_first, display_label,
                                        is_label, label_from_logits, or_unknown,
                                        sentiment_weight)
@@ -12,6 +13,6 @@ from aerosent.functions.time import (check_seconds, clock_label, epoch_seconds,
 __all__ = [
     "LABELS", "UNKNOWN", "WHITESPACE_CLASS", "capitalize_first", "check_seconds",
     "clean_text", "clock_label", "display_label", "epoch_seconds", "format_epoch",
-    "format_second", "is_label", "label_from_logits", "or_unknown", "parse_second_text",
+    "format_second", "is_label", "label_from_logits", "or_unknown", "parse_json_value", "parse_second_text",
     "sentiment_weight", "strip_whitespace", "time_bucket", "tokenize", "vocabulary_key",
 ]

@@ -55,8 +55,9 @@ def parse_second_text(text_col, allow_fraction: bool = True) -> Column:
     """
     c = _col(text_col)
     if allow_fraction:
-        shape = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,9})?$"
-        fmt = "yyyy-MM-dd HH:mm:ss[.SSSSSSSSS]"
+        shape = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d+)?$"
+        fmt = "yyyy-MM-dd HH:mm:ss[.SSS]"
+        c = F.regexp_replace(F.regexp_replace(c, r"(\.\d+)$", "$1000"), r"(\.\d{3})\d+$", "$1")
     else:
         shape = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
         fmt = SECOND_FORMAT

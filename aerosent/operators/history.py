@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerosent.functions import LABELS, is_label, or_unknown
+from aerosent.operators.joins import densify
 
 SENTIMENT_COLUMNS = {"positive": "total_positive", "negative": "total_negative",
                      "neutral": "total_neutral"}
@@ -137,3 +138,11 @@ def prepare_training(posts: DataFrame, text: str = "text", label: str = "airline
     """Rows usable for training: text and label present, label as a string, values unchanged."""
     return posts.filter(F.col(text).isNotNull() & F.col(label).isNotNull()) \
         .select(*keep, text, F.col(label).cast("string").alias(label))
+
+
+def reason_trend(posts: DataFrame) -> DataFrame:
+    """Negative posts per UTC day and complaint reason, 0 where a reason found on other days is absent."""
+    counts = posts.filter(is_label("airline_sentiment", "negative") & F.col("post_created").isNotNull()) \
+        .groupBy(F.to_date("post_created").alias("day"), or_unknown("negativereason").alias("negativereason")) \
+        .agg(F.count(F.lit(1)).alias("total_count"))
+    return densify(counts, ["day"], "negativereason", "total_count")

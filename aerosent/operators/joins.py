@@ -1,4 +1,4 @@
-"""Join helpers: size-checked broadcasts, semi-joins to small key sets, densifying."""
+"""Densifying sparse counts: a value for every observed series at every observed group."""
 
 from __future__ import annotations
 
@@ -7,66 +7,53 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aerosent.operators.partitioning import materialize_small
-
-# Dimension tables (a source map, a lexicon, word vectors) are broadcast only
-# when they hold at most this many rows; otherwise the planner chooses.
-DEFAULT_BROADCAST_ROWS = 1_000_000
-# Densifying makes one row per (bucket, series); a scope may have at most this
-# many series (checked while the job runs).
-MAX_SERIES = 10_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast after checking it has at most ``max_rows`` rows.
-
-    Larger inputs are returned unmarked so Catalyst and adaptive execution
-    pick a shuffle join instead.  The check runs one count over the (small)
-    dimension table.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
 
 def densify(counts: DataFrame, group_cols: Sequence[str], series_col: str, value_col: str,
-            fill=0, series_scope: Sequence[str] = (), max_series: int = MAX_SERIES) -> DataFrame:
+            fill=0, series_scope: Sequence[str] = ()) -> DataFrame:
     """Give every observed series a value at every observed group, ``fill`` where absent.
 
     ``counts`` holds at most one row per (group_cols, series).  The groups are
     the distinct ``group_cols`` values present; no empty group is created.  With
-    ``series_scope`` (a prefix of ``group_cols``, e.g. the airline) each scope
+    ``series_scope`` (some of ``group_cols``, e.g. the airline) each scope
     only gets the series it has itself; without it every group gets every
     series.  A present cell keeps its value, even a NULL one; NULL is a series
     like any other.
 
-    No driver round trip: each group's cells are folded into one row
-    (at most one entry per series), the series set of each scope is taken from
-    those rows (checked at run time against ``max_series``), and every group
-    row is expanded by its scope's set, looking values up in its own cells.
-    The only join attaches the small per-scope sets; without a scope there is
-    a single set, broadcast as one row.  The folded cells (one row per group)
-    are computed once (``materialize_small``), so the input is read once.
+    The result has a row per group and series by definition.  Each group
+    lists its scope's series (without a scope, the one list of all series, read
+    as a scalar subquery); these empty cells and the counts then meet in one
+    aggregation, so no cell is looked up in another's group.
     """
-    group_cols = list(group_cols)
-    cells = materialize_small(counts.groupBy(*group_cols).agg(F.collect_list(F.struct(
-        F.col(series_col).alias("s"), F.col(value_col).alias("v"))).alias("_cells")))
-    if series_scope:
-        keys, keyed = list(series_scope), cells
+    group_cols, scope = list(group_cols), list(series_scope)
+    names = F.collect_set(F.struct(F.col(series_col).alias("s"))).alias("_names")
+    groups = counts.select(*group_cols).distinct()
+    if scope:
+        groups = groups.join(counts.groupBy(*scope).agg(names), scope)
     else:
-        # Every group row carries the same key, computed from the row so the
-        # join stays an equi-join on a broadcast one-row set.
-        keys = ["_scope"]
-        keyed = cells.withColumn("_scope", F.pmod(F.xxhash64(*group_cols), F.lit(1)))
-    sets = keyed.select(*keys, F.explode("_cells").alias("_c")) \
-        .groupBy(*keys).agg(F.collect_set(F.struct(F.col("_c.s").alias("s"))).alias("_ss"))
-    sets = sets.withColumn("_ss", F.when(F.size("_ss") > max_series, F.raise_error(
-        F.lit(f"{series_col} has more than {max_series} distinct values"))).otherwise(F.col("_ss")))
-    joined = keyed.join(sets if series_scope else F.broadcast(sets), keys)
+        groups = groups.withColumn("_names", counts.agg(names).scalar())
+    empty = groups.select(*group_cols, F.explode("_names").alias("_n")) \
+        .select(*group_cols, F.col("_n.s").alias(series_col), F.lit(False).alias("_held"),
+                F.lit(fill).cast(counts.schema[value_col].dataType).alias(value_col))
+    held = counts.select(*group_cols, series_col, F.lit(True).alias("_held"), value_col)
+    return empty.unionByName(held).groupBy(*group_cols, series_col) \
+        .agg(F.max_by(value_col, "_held").alias(value_col))
 
-    def cell(e):
-        found = F.try_element_at(F.filter("_cells", lambda c: c["s"].eqNullSafe(e["s"])), F.lit(1))
-        return F.struct(e["s"].alias("s"),
-                        F.when(found.isNull(), F.lit(fill)).otherwise(found["v"]).alias("v"))
 
-    dense = joined.select(*group_cols, F.explode(F.transform("_ss", cell)).alias("_d"))
-    return dense.select(*group_cols, F.col("_d.s").alias(series_col), F.col("_d.v").alias(value_col))
+def newest_series(counts: DataFrame, n: int, series_col: str, value_col: str, fill=0) -> DataFrame:
+    """``densify`` over the ``n`` newest time buckets of (time_bucket, series, value), in one pass.
+
+    Each bucket's cells fold into one row, a distributed top-n keeps ``n`` of
+    them, and the series found in those are laid over all of them.  Series
+    must not be NULL.
+    """
+    if n < 0:
+        raise ValueError("n must not be negative")
+    cell = F.struct(F.col(series_col), F.col(value_col))
+    newest = counts.groupBy("time_bucket").agg(F.map_from_entries(F.collect_list(cell)).alias("_cells")) \
+        .orderBy(F.col("time_bucket").desc()).limit(n)
+    every = newest.agg(F.collect_list(F.struct("time_bucket", "_cells")).alias("_rows"),
+                       F.array_distinct(F.flatten(F.collect_list(F.map_keys("_cells")))).alias("_names"))
+    cells = every.select("_names", F.explode("_rows").alias("_r")).select("_r", F.explode("_names").alias(series_col))
+    held = F.map_contains_key("_r._cells", F.col(series_col))
+    return cells.select(F.col("_r.time_bucket").alias("time_bucket"), series_col,
+                        F.when(held, F.element_at("_r._cells", F.col(series_col))).otherwise(F.lit(fill)).alias(value_col))

@@ -9,17 +9,17 @@ handled per field without failing the page.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from aerosent.functions import clean_text, format_epoch
-from aerosent.operators.joins import broadcast_if_small
+from aerosent.functions import clean_text, format_epoch, parse_json_value
+from aerosent.operators.scans import running_aggregates
 
 SIGHTING_COLUMNS = ("fetch_seq", "subreddit", "pos", "comment_id", "body", "created_utc")
 
 
 def _parsed(pages: DataFrame) -> DataFrame:
-    return pages.withColumn("_doc", F.expr("try_parse_json(payload)"))
+    return pages.withColumn("_doc", parse_json_value("payload"))
 
 
 def explode_listing(pages: DataFrame) -> DataFrame:
@@ -73,11 +73,10 @@ def page_status_summary(pages: DataFrame) -> DataFrame:
 def tag_airline(sightings: DataFrame, source_map: DataFrame) -> DataFrame:
     """Airline of each sighting from the source it came from; unmapped sources drop out.
 
-    The source map is a small dimension table: it is broadcast after a size
-    check, so sightings are never shuffled for this join (on a stream too).
+    The source map is a small dimension table, which the planner broadcasts by
+    its size (on a stream too).
     """
-    return sightings.join(broadcast_if_small(source_map.select("subreddit", "airline")),
-                          "subreddit", "inner") \
+    return sightings.join(source_map.select("subreddit", "airline"), "subreddit") \
         .select("fetch_seq", "pos", "comment_id", "airline", "body", "created_utc", "subreddit")
 
 
@@ -120,3 +119,36 @@ def repeat_sightings(sightings: DataFrame) -> DataFrame:
         F.min("fetch_seq").alias("first_fetch_seq"),
         F.max("fetch_seq").alias("last_fetch_seq"),
         (F.min("body") != F.max("body")).alias("body_changed"))
+
+
+def source_mix(pages: DataFrame, source_map: DataFrame) -> DataFrame:
+    """Per mapped source, its share of its airline's first sightings and when it last gave one."""
+    first = first_sightings(tag_airline(explode_listing(pages), source_map)).select("fetch_seq")
+    found = first.join(pages.select("fetch_seq", "subreddit", "fetched_at"), "fetch_seq").groupBy("subreddit") \
+        .agg(F.count(F.lit(1)).alias("_n"), F.max("fetched_at").alias("last_found_at"))
+    n = F.coalesce("_n", F.lit(0))
+    total = F.sum(n).over(Window.partitionBy("airline"))
+    return source_map.select("subreddit", "airline").join(found, "subreddit", "left") \
+        .select("subreddit", "airline", n.alias("first_sightings"),
+                F.when(total > 0, n / total).alias("share"), "last_found_at")
+
+
+def listing_gaps(pages: DataFrame) -> DataFrame:
+    """Successive polls of a source that share no comment, so that some in between may be missing.
+
+    Only polls that show at least one comment id count; each is compared with the
+    one before it of the same source.  ``after_utc`` and ``before_utc`` bound the
+    time of the missing comments, as far as the polls give times.
+    """
+    children = F.expr("try_variant_get(_doc, '$.data.children', 'array<variant>')")
+    polls = _parsed(pages.filter(F.col("status") == 200)) \
+        .select("subreddit", "fetch_seq",
+                F.transform(children, lambda c: F.try_variant_get(c, "$.data.id", "string")).alias("_all"),
+                F.transform(children, lambda c: F.try_variant_get(c, "$.data.created_utc", "double")).alias("_times")) \
+        .select("subreddit", "fetch_seq", F.array_compact("_all").alias("_ids"), F.array_max("_times").alias("_last"),
+                F.array_min("_times").alias("_first")).filter(F.size("_ids") > 0)
+    before = running_aggregates(polls, ["fetch_seq"], {"_b": ("max", F.struct("fetch_seq", "_ids", "_last"))},
+                                partition_cols=["subreddit"], inclusive=False)
+    return before.filter(F.col("_b").isNotNull() & ~F.arrays_overlap("_ids", "_b._ids")) \
+        .select("subreddit", "fetch_seq", F.col("_b.fetch_seq").alias("previous_fetch_seq"),
+                F.col("_b._last").alias("after_utc"), F.col("_first").alias("before_utc"))

@@ -5,13 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from aerosent.functions import clock_label, epoch_seconds
+from aerosent.functions import clock_label, epoch_seconds, is_label, tokenize, vocabulary_key
 from aerosent.operators.history import sentiment_counts, with_score
 from aerosent.operators.scans import assign_ids, running_aggregates
 from aerosent.operators.trends import filter_comments
 
 
-
 def newest_first():
     """Newest event time first, NULL times after all others, ties by id descending."""
     return (F.col("event_time").desc_nulls_last(), F.col("id").desc())
@@ -99,3 +98,39 @@ def lateness_quantiles(comments: DataFrame, quantiles=(0.5, 0.9, 0.99, 0.999),
     pairs = F.arrays_zip(F.array(*[F.lit(q) for q in qs]).alias("q"), F.col("_v").alias("v"))
     return agg.select(F.explode(pairs).alias("_p")) \
         .select(F.col("_p.q").alias("q"), F.col("_p.v").cast("double").alias("lateness_seconds"))
+
+
+def complaint_words(comments: DataFrame, n: int = 20) -> DataFrame:
+    """Per airline, the ``n`` most frequent words that are typical of its negative comments.
+
+    A word (lower case, punctuation around it removed) counts once per comment,
+    and is typical if it is more than twice as common among the airline's
+    negative comments as among its neutral and positive ones.
+    """
+    check_limit(n)
+    rows = comments.filter(F.col("airline").isNotNull() & F.col("text").isNotNull()
+                           & F.col("sentiment").isin("negative", "neutral", "positive")) \
+        .select("airline", "text", is_label("sentiment", "negative").alias("_neg"))
+    sizes = rows.groupBy("airline").agg(F.count_if("_neg").alias("_n"), F.count_if(~F.col("_neg")).alias("_m"))
+    words = F.array_distinct(F.transform(tokenize("text"), vocabulary_key))
+    counts = rows.select("airline", "_neg", F.explode(words).alias("word")).filter("word <> ''") \
+        .groupBy("airline", "word").agg(F.count_if("_neg").alias("negative_comments"),
+                                        F.count_if(~F.col("_neg")).alias("other_comments"))
+    typical = counts.join(sizes, "airline") \
+        .filter(F.col("negative_comments") * F.col("_m") > 2 * F.col("other_comments") * F.col("_n"))
+    order = Window.partitionBy("airline").orderBy(F.col("negative_comments").desc(), "word")
+    return typical.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= n) \
+        .select("airline", "rank", "word", "negative_comments", "other_comments")
+
+
+def drop_resent(comments: DataFrame) -> DataFrame:
+    """Comments without those that repeat the time, airline and text of a smaller id.
+
+    Rows with a NULL in one of the three stay: nothing shows that they are the
+    same comment.
+    """
+    same = ["event_time", "airline", "text"]
+    known = F.col("event_time").isNotNull() & F.col("airline").isNotNull() & F.col("text").isNotNull()
+    first = comments.filter(known).groupBy(*same).agg(F.min(F.struct("id", "sentiment")).alias("_f")) \
+        .select("_f.id", *same, "_f.sentiment")
+    return first.unionByName(comments.filter(~known).select("id", *same, "sentiment"))

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aerosent.functions import format_second, parse_second_text
+from aerosent.functions import format_second, parse_json_value, parse_second_text
 
 COMMENT_COLUMNS = ("id", "event_time", "airline", "text", "sentiment")
 COMMENT_SCHEMA = "id bigint, event_time timestamp, airline string, text string, sentiment string"
@@ -30,7 +30,7 @@ def _string_field(name: str) -> Column:
 
 
 def _with_doc(messages: DataFrame, value: str) -> DataFrame:
-    doc = messages.withColumn("_doc", F.expr(f"try_parse_json(`{value}`)"))
+    doc = messages.withColumn("_doc", parse_json_value(value))
     return doc.withColumn("_ok", F.coalesce(_field_type("$.id") == "BIGINT", F.lit(False)))
 
 

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _RANGE = "_scan_range"
+ROWS_PER_RANGE = 250_000
 
 
 def _range_splits(df: DataFrame, order_col: str, num_ranges: int) -> list[float]:
@@ -43,10 +44,8 @@ def _with_range(df: DataFrame, order_col: str, splits: list[float]) -> DataFrame
 
 
 def default_num_ranges(df: DataFrame) -> int:
-    """One range per shuffle partition, so each window task holds about one partition's rows."""
-    spark = df.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    return max(1, min(parts, 100_000))
+    """As many ranges as the rows need, two at least, so a window task sorts ROWS_PER_RANGE rows at most."""
+    return df.count() // ROWS_PER_RANGE + 2
 
 
 def running_aggregates(

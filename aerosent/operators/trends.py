@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 
 from aerosent.functions import (check_seconds, clock_label, display_label, or_unknown,
                                 sentiment_weight, time_bucket)
-from aerosent.operators.joins import densify
-from aerosent.operators.partitioning import materialize_small
+from aerosent.operators.joins import densify, newest_series
 
 
 def require_airline(airline: str | None) -> str:
@@ -112,13 +111,8 @@ def sentiment_trend(comments: DataFrame, seconds: int = 5, n: int = 20) -> DataF
 
 
 def trend_from_counts(counts: DataFrame, n: int = 20) -> DataFrame:
-    """``sentiment_trend`` from (time_bucket, display label, total_count) rows.
-
-    The counts are small (one row per bucket and label) and feed both the
-    choice of buckets and the rows kept, so they are computed once.
-    """
-    kept = keep_latest_buckets(materialize_small(counts.filter(F.col("total_count") > 0)), n)
-    dense = densify(kept, ["time_bucket"], "sentiment", "total_count", fill=0)
+    """``sentiment_trend`` from (time_bucket, display label, total_count) rows."""
+    dense = newest_series(counts.filter(F.col("total_count") > 0), n, "sentiment", "total_count")
     return _with_time_label(dense).select("time_bucket", "time_label", "sentiment", "total_count")
 
 
@@ -157,25 +151,40 @@ def score_trend(comments: DataFrame, interval_sec: int = 5, n: int = 20,
     return score_trend_from_cells(scores, n, fill)
 
 
-def score_history(comments: DataFrame, interval_sec: int = 3600,
+def score_history(comments: DataFrame, start=None, end=None, interval_sec: int = 3600,
                   fill: float | None = 0.0) -> DataFrame:
-    """Per-airline scores over every non-empty bucket of the whole history, filled like ``score_trend``.
+    """Per-airline scores over every non-empty bucket from ``start`` up to ``end``, filled like ``score_trend``.
 
-    For long-range views (hourly by default): the bucket count follows the
-    time range, not the number of comments.
+    Both times are timestamps or texts of them; without one the range is open
+    on that side.  The result has a row per airline and bucket of the range.
     """
-    scores = bucket_scores(comments, interval_sec, airline_col=or_unknown("airline"))
-    dense = densify(materialize_small(scores), ["time_bucket"], "airline", "avg_score", fill=fill)
+    inside = comments
+    if start is not None:
+        inside = inside.filter(F.col("event_time") >= F.lit(start).cast("timestamp"))
+    if end is not None:
+        inside = inside.filter(F.col("event_time") < F.lit(end).cast("timestamp"))
+    scores = bucket_scores(inside, interval_sec, airline_col=or_unknown("airline"))
+    dense = densify(scores, ["time_bucket"], "airline", "avg_score", fill=fill)
     return _with_time_label(dense).select("time_bucket", "time_label", "airline", "avg_score")
 
 
 def score_trend_from_cells(scores: DataFrame, n: int = 20, fill: float | None = 0.0) -> DataFrame:
-    """``score_trend`` from (airline, time_bucket, avg_score) cells, computed once."""
-    kept = keep_latest_buckets(materialize_small(scores), n)
-    dense = densify(kept, ["time_bucket"], "airline", "avg_score", fill=fill)
+    """``score_trend`` from (airline, time_bucket, avg_score) cells."""
+    dense = newest_series(scores, n, "airline", "avg_score", fill)
     return _with_time_label(dense).select("time_bucket", "time_label", "airline", "avg_score")
 
 
+def trend_chart(trend: DataFrame, series: str, value: str) -> DataFrame:
+    """A trend in chart form: per series its values, aligned with the clock labels of all buckets.
+
+    Buckets are ordered by their full time, so equal clock times on different
+    days stay separate entries.
+    """
+    points = F.sort_array(F.collect_list(F.struct("time_bucket", "time_label", F.col(value).alias("v"))))
+    return trend.groupBy(F.col(series).alias("series")).agg(points.alias("_p")) \
+        .select("series", F.col("_p.time_label").alias("labels"), F.col("_p.v").alias("data"))
+
+
 def densify_series(counts: DataFrame, fill=0) -> DataFrame:
     """Every observed label at every observed bucket of (time_bucket, sentiment, total_count)."""
     return densify(counts, ["time_bucket"], "sentiment", "total_count", fill=fill)

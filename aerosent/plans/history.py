@@ -175,3 +175,8 @@ PREPARE_TRAINING_SQL = """
 SELECT post_id, text, CAST(airline_sentiment AS VARCHAR) AS airline_sentiment FROM airline_posts
 WHERE text IS NOT NULL AND airline_sentiment IS NOT NULL
 """
+
+
+def reason_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily counts per complaint reason of negative posts, to see which complaints grow."""
+    return ops.reason_trend(_posts(spark, tables_dir))

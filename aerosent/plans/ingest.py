@@ -206,3 +206,13 @@ SELECT id, event_time, airline, text, sentiment FROM stream_comments
 UNION ALL
 SELECT id, event_time, airline, text, sentiment FROM f WHERE id NOT IN (SELECT id FROM stream_comments)
 """
+
+
+def source_airline_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each source's share of its airline's new comments, to spot sources that stopped yielding any."""
+    return ops.source_mix(_read(spark, tables_dir, "listing_pages"), _read(spark, tables_dir, "source_map"))
+
+
+def listing_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where successive polls of a source may have missed comments."""
+    return ops.listing_gaps(_read(spark, tables_dir, "listing_pages"))

@@ -15,7 +15,7 @@ from aerosent.operators.messages import encode_messages
 from aerosent.operators.scans import assign_ids
 from aerosent.session import ensure_utc, work_dir
 from aerosent.sources import csv as csv_io
-from aerosent.sources.sinks import read_table_target, write_table
+from aerosent.sources.sinks import last_id, read_table_target, write_table
 from aerosent.sources.tables import read_table
 from aerosent.sources.topics import publish_to_files
 
@@ -75,25 +75,25 @@ def build_history_tables(spark: SparkSession, tables_dir: str, target=None,
                          mode: str = "overwrite") -> DataFrame:
     """Write the facts table and the per-airline and per-reason totals; return the facts.
 
-    The projection is checkpointed once, so the three writes share one scan and
-    the fact ids (1..N, gap-free) are stable across them.  Overwrite replaces
-    the tables on a rerun; ``mode="append"`` adds rows again.
+    Ids number each table's rows without gaps.  Overwrite replaces the tables on
+    a rerun; ``mode="append"`` adds rows again, and their ids go on after the
+    largest one stored.
     """
-    posts = _read(spark, tables_dir, "airline_posts")
-    facts = history_ops.normalize_posts(posts) \
-        .withColumn("_k", F.monotonically_increasing_id()).checkpoint()
-    data_airline = assign_ids(facts, "_k", "id").select("id", "airline", "sentiment", "negativereason")
+    facts = history_ops.normalize_posts(_read(spark, tables_dir, "airline_posts"))
+    targets = history_targets(target or work_dir(spark, "history_tables"))
+    start = {n: last_id(spark, t) if mode == "append" else 0 for n, t in targets.items()}
+    data_airline = assign_ids(facts.withColumn("_k", F.monotonically_increasing_id()), "_k", "id",
+                              start=start["data_airline"] + 1).select("id", "airline", "sentiment", "negativereason")
     counts = history_ops.sentiment_counts(facts)
     # Summary tables hold one row per airline or reason, so numbering them with
     # a window is cheap.
     total_sentiments = counts.withColumn(
-        "id", F.row_number().over(Window.orderBy(F.col("airline").asc_nulls_last())).cast("long")) \
+        "id", start["total_sentiments"] + F.row_number().over(Window.orderBy(F.col("airline").asc_nulls_last())).cast("long")) \
         .select("id", "airline", "total_positive", "total_negative", "total_neutral")
     reasons = history_ops.reason_counts(facts)
     total_reasons = reasons.withColumn(
-        "id", F.row_number().over(Window.orderBy(F.col("negativereason").asc_nulls_last())).cast("long")) \
+        "id", start["total_negativereasons"] + F.row_number().over(Window.orderBy(F.col("negativereason").asc_nulls_last())).cast("long")) \
         .select("id", "negativereason", "total")
-    targets = history_targets(target or work_dir(spark, "history_tables"))
     write_table(data_airline, targets["data_airline"], mode)
     write_table(total_sentiments, targets["total_sentiments"], mode)
     write_table(total_reasons, targets["total_negativereasons"], mode)

@@ -1,8 +1,6 @@
 """Jobs over the live comments table (``stream_comments``): the dashboard's queries.
 
-Jobs that follow one airline take it as a parameter; when none is given they
-follow the busiest airline (the one with the most comments), which is what
-the dashboard opens with.  The ``*_SQL`` constants state the results over
+Jobs that follow one airline take it as a parameter.  The ``*_SQL`` constants state the results over
 views named after the tables; the tests run them in DuckDB and compare.
 """
 
@@ -13,7 +11,7 @@ from pyspark.sql import functions as F
 
 from aerosent.operators import live as live_ops
 from aerosent.operators import trends as ops
-from aerosent.session import ensure_utc
+from aerosent.session import ensure_utc, work_dir
 from aerosent.sources.tables import read_table
 
 
@@ -22,39 +20,23 @@ def _comments(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "stream_comments")
 
 
-def busiest_airline(comments: DataFrame) -> str:
-    """The non-NULL airline with the most comments (ties by name)."""
-    row = comments.filter(F.col("airline").isNotNull()).groupBy("airline").count() \
-        .orderBy(F.col("count").desc(), F.col("airline")).first()
-    if row is None:
-        raise ValueError("no airline to follow")
-    return row["airline"]
-
-
-def _pick_airline(comments: DataFrame, airline: str | None) -> str:
-    return airline if airline else busiest_airline(comments)
-
-
 def _bucket_sql(n: int, ts: str = "event_time") -> str:
     return f"to_timestamp((epoch_us({ts}) - (epoch_us({ts}) % {n * 1_000_000})) // 1000000)"
 
 
 _CLOCK_SQL = "strftime(timezone('UTC', time_bucket), '%H:%M:%S')"
-_BUSIEST_SQL = ("(SELECT airline FROM stream_comments WHERE airline IS NOT NULL "
-                "GROUP BY airline ORDER BY count(*) DESC, airline LIMIT 1)")
 _LABEL_SQL = ("upper(substr(coalesce(nullif(sentiment, ''), 'Unknown'), 1, 1)) || "
               "lower(substr(coalesce(nullif(sentiment, ''), 'Unknown'), 2))")
 
 
 def filter_comments(spark: SparkSession, tables_dir: str, airline: str | None = None,
-                    sentiment: str = "negative") -> DataFrame:
-    """Comments of one airline (default: the busiest) with one exact label."""
-    comments = _comments(spark, tables_dir)
-    return ops.filter_comments(comments, _pick_airline(comments, airline), sentiment)
+                    sentiment: str | None = None) -> DataFrame:
+    """Comments of one airline and one label, both compared exactly; without one, of all."""
+    return ops.filter_comments(_comments(spark, tables_dir), airline, sentiment)
 
 
 FILTER_COMMENTS_SQL = f"""
-SELECT * FROM stream_comments WHERE airline = {_BUSIEST_SQL} AND sentiment = 'negative'
+SELECT * FROM stream_comments WHERE airline = 'NimbusAirways' AND sentiment = 'negative'
 """
 
 
@@ -69,16 +51,15 @@ FROM stream_comments WHERE event_time IS NOT NULL GROUP BY 1, 2
 """
 
 
-def airline_bucket_counts(spark: SparkSession, tables_dir: str, airline: str | None = None,
+def airline_bucket_counts(spark: SparkSession, tables_dir: str, airline: str,
                           seconds: int = 5) -> DataFrame:
     """One airline's comments per bucket and exact label over its whole history."""
-    comments = _comments(spark, tables_dir)
-    return ops.airline_bucket_counts(comments, _pick_airline(comments, airline), seconds)
+    return ops.airline_bucket_counts(_comments(spark, tables_dir), airline, seconds)
 
 
 AIRLINE_BUCKET_COUNTS_SQL = f"""
 SELECT {_bucket_sql(5)} AS time_bucket, sentiment, CAST(count(*) AS BIGINT) AS total_count
-FROM stream_comments WHERE event_time IS NOT NULL AND airline = {_BUSIEST_SQL} GROUP BY 1, 2
+FROM stream_comments WHERE event_time IS NOT NULL AND airline = 'NimbusAirways' GROUP BY 1, 2
 """
 
 
@@ -190,16 +171,15 @@ FROM l CROSS JOIN s LEFT JOIN c ON c.time_bucket = l.time_bucket AND c.sentiment
 """
 
 
-def airline_trend(spark: SparkSession, tables_dir: str, airline: str | None = None,
+def airline_trend(spark: SparkSession, tables_dir: str, airline: str,
                   seconds: int = 5) -> DataFrame:
     """Zero-filled display-label counts over one airline's whole history."""
-    comments = _comments(spark, tables_dir)
-    return ops.airline_trend(comments, _pick_airline(comments, airline), seconds)
+    return ops.airline_trend(_comments(spark, tables_dir), airline, seconds)
 
 
 AIRLINE_TREND_SQL = f"""
 WITH r AS (SELECT {_bucket_sql(5)} AS time_bucket, {_LABEL_SQL} AS sentiment
-           FROM stream_comments WHERE event_time IS NOT NULL AND airline = {_BUSIEST_SQL}),
+           FROM stream_comments WHERE event_time IS NOT NULL AND airline = 'NimbusAirways'),
 c AS (SELECT time_bucket, sentiment, count(*) AS n FROM r GROUP BY 1, 2),
 b AS (SELECT DISTINCT time_bucket FROM c), s AS (SELECT DISTINCT sentiment FROM c)
 SELECT b.time_bucket, strftime(timezone('UTC', b.time_bucket), '%H:%M:%S') AS time_label,
@@ -337,9 +317,9 @@ FROM l, (VALUES (0.5), (0.9), (0.99), (0.999)) AS t(q) GROUP BY q
 """
 
 
-def hourly_score_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Hourly per-airline sentiment scores over the whole history, 0.0 where an airline is silent."""
-    return ops.score_history(_comments(spark, tables_dir), 3600)
+def hourly_score_trend(spark: SparkSession, tables_dir: str, start=None, end=None) -> DataFrame:
+    """Hourly per-airline sentiment scores from start up to end, 0.0 where an airline is silent."""
+    return ops.score_history(_comments(spark, tables_dir), start, end, 3600)
 
 
 HOURLY_SCORE_TREND_SQL = f"""
@@ -352,3 +332,30 @@ SELECT b.time_bucket, strftime(timezone('UTC', b.time_bucket), '%H:%M:%S') AS ti
        CASE WHEN c.time_bucket IS NULL THEN 0.0 ELSE c.avg_score END AS avg_score
 FROM b CROSS JOIN a LEFT JOIN c ON c.time_bucket = b.time_bucket AND c.airline = a.airline
 """
+
+
+def sentiment_trend_chart(spark: SparkSession, tables_dir: str, seconds: int = 5, n: int = 20) -> DataFrame:
+    """``sentiment_trend`` as one array of counts per label, ready for a chart."""
+    return ops.trend_chart(sentiment_trend(spark, tables_dir, seconds, n), "sentiment", "total_count")
+
+
+def airline_trend_chart(spark: SparkSession, tables_dir: str, airline: str, seconds: int = 5) -> DataFrame:
+    """``airline_trend`` as one array of counts per label, ready for a chart."""
+    return ops.trend_chart(airline_trend(spark, tables_dir, airline, seconds), "sentiment", "total_count")
+
+
+def score_trend_chart(spark: SparkSession, tables_dir: str, interval_sec: int = 5, n: int = 20) -> DataFrame:
+    """``score_trend`` as one array of scores per airline, ready for a chart."""
+    return ops.trend_chart(score_trend(spark, tables_dir, interval_sec, n), "airline", "avg_score")
+
+
+def live_complaint_words(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:
+    """Each airline's most frequent words that are typical of its negative comments."""
+    return live_ops.complaint_words(_comments(spark, tables_dir), n)
+
+
+def remove_resent_comments(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Write the comments table without comments that were sent again under a new id, and read it back."""
+    out = target or work_dir(spark, "comments_once")
+    live_ops.drop_resent(_comments(spark, tables_dir)).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)

@@ -10,13 +10,15 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-UTC_CONF = {"spark.sql.session.timeZone": "UTC"}
+# Comment payloads may repeat a field; the last one counts.
+SESSION_CONF = {"spark.sql.session.timeZone": "UTC", "spark.sql.variant.allowDuplicateKeys": "true"}
 
 
 def ensure_utc(spark: SparkSession) -> SparkSession:
-    """Pin the session time zone to UTC (time buckets and labels depend on it)."""
-    if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
-        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    """Pin the session time zone to UTC (time buckets and labels depend on it), and how JSON is read."""
+    for name, value in SESSION_CONF.items():
+        if spark.conf.get(name, None) != value:
+            spark.conf.set(name, value)
     return spark
 
 
@@ -59,6 +61,6 @@ def recommended_conf(total_input_bytes: int | None = None) -> dict[str, str]:
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     }
     if total_input_bytes:
-        parts = max(200, min(100_000, total_input_bytes // (128 * 1024 * 1024)))
+        parts = max(200, total_input_bytes // (128 * 1024 * 1024))
         conf["spark.sql.shuffle.partitions"] = str(int(parts))
     return conf

@@ -9,7 +9,7 @@ always read by position.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerosent.functions import format_second, parse_second_text
@@ -19,13 +19,6 @@ ARCHIVE_TEXT_SCHEMA = "id string, event_time string, airline string, text string
 # The header line the crawler writes at the top of each archive file.
 ARCHIVE_HEADER = "id,sentiment,airline,text,event_time"
 
-_WRITE_OPTIONS = {
-    "header": "false", "quote": '"', "escape": '"', "lineSep": "\r\n",
-    "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "", "emptyValue": "",
-}
-
-
 def read_posts_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
     """A labelled post export: CSV with a header, quoted multi-line fields, doubled quotes.
 
@@ -56,6 +49,19 @@ def archive_rows(comments: DataFrame) -> DataFrame:
                            "airline", "text", "sentiment")
 
 
+def _csv_line(columns) -> Column:
+    """One CSV record of text columns, quoted only where needed; NULL and '' are empty fields.
+
+    Spark's CSV writer turns a line feed inside a value into the file's line
+    end, so the record is put together here, which keeps every value as it is.
+    """
+    def field(c):
+        quoted = F.concat(F.lit('"'), F.replace(F.col(c), F.lit('"'), F.lit('""')), F.lit('"'))
+        return F.coalesce(F.when(F.col(c).rlike('[,"\r\n]'), quoted).otherwise(F.col(c)), F.lit(""))
+
+    return F.concat_ws(",", *[field(c) for c in columns])
+
+
 def append_archive(comments: DataFrame, path: str, batch_id: int) -> str:
     """Append comments to the archive as header-less CSV files of batch ``batch_id``.
 
@@ -64,10 +70,8 @@ def append_archive(comments: DataFrame, path: str, batch_id: int) -> str:
     while a new batch id appends.
     """
     target = f"{path.rstrip('/')}/batch={int(batch_id)}"
-    writer = archive_rows(comments).write.mode("overwrite")
-    for k, v in _WRITE_OPTIONS.items():
-        writer = writer.option(k, v)
-    writer.csv(target)
+    archive_rows(comments).select(_csv_line(ARCHIVE_FIELDS).alias("value")) \
+        .write.mode("overwrite").option("lineSep", "\r\n").text(target)
     return target
 
 
@@ -78,6 +82,7 @@ def read_archive_files(spark: SparkSession, path: str) -> DataFrame:
     """
     raw = spark.read.schema(ARCHIVE_TEXT_SCHEMA).option("header", "false") \
         .option("multiLine", "true").option("escape", '"').option("quote", '"') \
+        .option("lineSep", "\r\n") \
         .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false") \
         .csv(path)
     return raw.filter(~((F.col("id") == "id") & (F.col("event_time") == "sentiment")))
@@ -148,7 +153,8 @@ def parse_archive_blocks(blocks: DataFrame, num_ranges: int | None = None) -> tu
             "ignoreTrailingWhiteSpace": "false", "mode": "PERMISSIVE"}
     parsed = rec.withColumn("_f", F.from_csv("record", ARCHIVE_TEXT_SCHEMA, opts)) \
         .withColumn("_nf", _field_count(F.col("record")))
-    id_ok = F.coalesce(F.col("_f.id").rlike(r"^[+-]?\d{1,18}$"), F.lit(False))
+    id_ok = F.coalesce(F.col("_f.id").rlike(r"^[+-]?\d+$"), F.lit(False)) \
+        & F.col("_f.id").try_cast("long").isNotNull()
     ts = parse_second_text(F.col("_f.event_time"), allow_fraction=False)
     good = (F.col("_nf") == 5) & id_ok & ts.isNotNull()
     checked = parsed.withColumn("_good", good).withColumn("_ts", ts)

@@ -1,39 +1,52 @@
 """First sightings on a stream, exact across micro-batches and restarts.
 
 ``dropDuplicates`` keeps an arbitrary copy of a key within one micro-batch.
-Here each key's rows of a batch go to one state function that emits the row
-with the least order value - only if the key was never seen before - and
-records the key in checkpointed state.  Sources deliver rows in their order
-(poll sequence, topic offset), so the first batch holding a key also holds
-its first sighting.  Rows with a NULL key share one key.
+Here an aggregation keeps each key's least row and the times of the first and
+the last batch that held the key.  A key is new in a batch exactly when the two
+are equal, and only then is its row passed on.  Sources deliver rows in
+their order (poll sequence, topic offset), so the first batch holding a key
+also holds its first sighting.  Rows with a NULL key share one key.
+
+Rows combine before the shuffle, so a key in very many rows costs one row per
+partition.  The state keeps one row per key, payload included.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from aerosent.streaming.sinks import batch_folder
 
 
 def first_per_key(stream: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
-    """One row per key over the whole stream: the least ``order`` row of its first batch."""
-    order = list(order)
-    schema = stream.schema
-
-    def first_row(_key, batches, state):
-        if state.exists:
-            for _ in batches:
-                pass
-            return
-        best = None
-        for pdf in batches:
-            cand = pdf.sort_values(order, kind="mergesort").head(1) if len(pdf) > 1 else pdf
-            if best is None or tuple(cand[order].iloc[0]) < tuple(best[order].iloc[0]):
-                best = cand
-        state.update((True,))
-        if best is not None:
-            yield best
-
-    return stream.groupBy(key).applyInPandasWithState(
-        first_row, schema, "seen boolean", "append", GroupStateTimeout.NoTimeout)
+    """One row per key over the whole stream: the least ``order`` row of its first batch.
+
+    Start the query in update mode.
+    """
+    rest = [c for c in stream.columns if c != key and c not in order]
+    now = stream.withColumn("_seen", F.current_timestamp())
+    kept = now.groupBy(key).agg(F.min(F.struct(*order, *rest)).alias("_row"), F.min("_seen").alias("_first"),
+                                F.max("_seen").alias("_last"))
+    return kept.filter(F.col("_first") == F.col("_last")) \
+        .select(*[F.col(c) if c == key else F.col(f"_row.{c}").alias(c) for c in stream.columns])
+
+
+def write_new_keys(new_rows: DataFrame, path: str, checkpoint: str, trigger: dict | None = None,
+                   write: Callable[[DataFrame, int], None] | None = None) -> StreamingQuery:
+    """Start a ``first_per_key`` stream that lands each batch in a folder of its own.
+
+    A replayed batch overwrites its folder.  ``write(rows, batch_id)`` replaces
+    the Parquet folders by another target that takes a batch twice without harm.
+    """
+    def land(batch: DataFrame, batch_id: int) -> None:
+        if write:
+            write(batch, batch_id)
+        else:
+            batch.write.mode("overwrite").parquet(batch_folder(path, batch_id))
+
+    return new_rows.writeStream.outputMode("update").foreachBatch(land) \
+        .option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})).start()

@@ -3,8 +3,8 @@
 Well-formed messages are typed (see ``aerosent.operators.messages``) and the
 first message of each id - the least offset - is appended to the comments
 table; records that cannot become comments go to a rejects table.  Both run
-as checkpointed queries with Parquet file sinks, which commit each batch
-exactly once, so a restart neither loses nor doubles rows.
+as checkpointed queries whose sinks take a replayed batch without harm, so a
+restart neither loses nor doubles rows.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from aerosent.operators.messages import COMMENT_COLUMNS, decode_messages, message_rejects
-from aerosent.streaming.dedupe import first_per_key
+from aerosent.streaming.dedupe import first_per_key, write_new_keys
 
 
 def quarantine_messages(messages: DataFrame, rejects_path: str, checkpoint: str,
@@ -24,13 +24,15 @@ def quarantine_messages(messages: DataFrame, rejects_path: str, checkpoint: str,
 
 
 def ingest_comments(messages: DataFrame, comments_path: str, rejects_path: str,
-                    checkpoint: str, trigger: dict | None = None) -> tuple[StreamingQuery, StreamingQuery]:
-    """Start the typed-comments query and the rejects query over one message stream."""
+                    checkpoint: str, trigger: dict | None = None, write=None) -> tuple[StreamingQuery, StreamingQuery]:
+    """Start the typed-comments query and the rejects query over one message stream.
+
+    New comments land in Parquet folders below ``comments_path``, one per batch;
+    pass ``write`` (see ``insert_new_comments``) to put them into a table instead.
+    """
     trig = trigger or {"availableNow": True}
     typed = first_per_key(decode_messages(messages), "id", ["msg_offset"]) \
         .select(*COMMENT_COLUMNS)
-    q_rows = typed.writeStream.format("parquet").option("path", comments_path) \
-        .option("checkpointLocation", f"{checkpoint.rstrip('/')}/comments") \
-        .trigger(**trig).start()
+    q_rows = write_new_keys(typed, comments_path, f"{checkpoint.rstrip('/')}/comments", trig, write)
     q_bad = quarantine_messages(messages, rejects_path, f"{checkpoint.rstrip('/')}/rejects", trig)
     return q_rows, q_bad

@@ -76,7 +76,7 @@ def label_comment_stream(pages: DataFrame, source_map: DataFrame, model, base: s
         finally:
             batch.unpersist()
 
-    return first.writeStream.option("checkpointLocation", out.checkpoint).foreachBatch(handle) \
+    return first.writeStream.outputMode("update").option("checkpointLocation", out.checkpoint).foreachBatch(handle) \
         .trigger(**(trigger or {"availableNow": True})).start()
 
 

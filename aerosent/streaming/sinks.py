@@ -40,39 +40,41 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
-def _numbered_folders(spark: SparkSession, path: str, prefix: str) -> list[int]:
-    """Numbers n of the committed ``<prefix>=<n>`` folders under ``path`` (a listing, no job)."""
+def _committed(spark: SparkSession, folder: str) -> bool:
+    return _exists(spark, f"{folder}/_SUCCESS")
+
+
+def _numbered_folders(spark: SparkSession, path: str, prefix: str, after: int = -1) -> list[int]:
+    """Numbers n > ``after`` of the committed ``<prefix>=<n>`` folders under ``path`` (one listing, no job)."""
     if not _exists(spark, path):
         return []
     hpath, fs = _fs(spark, path)
-    out = []
-    for st in fs.listStatus(hpath):
-        name = st.getPath().getName()
-        if st.isDirectory() and name.startswith(prefix + "="):
-            folder = st.getPath().toString()
-            _, marker_fs = _fs(spark, folder)
-            if marker_fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder + "/_SUCCESS")):
-                out.append(int(name.split("=", 1)[1]))
-    return sorted(out)
+    names = [st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory()]
+    found = sorted(int(n.split("=", 1)[1]) for n in names if n.startswith(prefix + "="))
+    return [n for n in found if n > after and _committed(spark, f"{path.rstrip('/')}/{prefix}={n}")]
 
 
 class VersionedTable:
     """Upserts by key, one folder per micro-batch; read the newest version of each key."""
 
-    def __init__(self, path: str, keys: Sequence[str]):
+    def __init__(self, path: str, keys: Sequence[str], compact_every: int = 100):
         self.path = path.rstrip("/")
         self.keys = list(keys)
+        self.compact_every = compact_every
 
     def write_batch(self, df: DataFrame, batch_id: int) -> None:
+        """Write a batch; every ``compact_every`` batches the table is compacted as well."""
         df.write.mode("overwrite").parquet(batch_folder(self.path, batch_id))
+        if batch_id and batch_id % self.compact_every == 0:
+            self.compact(df.sparkSession)
 
     def current(self, spark: SparkSession, schema: str | None = None) -> DataFrame:
         """The newest row of every key (NULL keys included).
 
         Reads the newest compacted base, if any, and the batches written after it.
         """
-        batches = _numbered_folders(spark, self.path, BATCH_COL)
         bases = _numbered_folders(spark, f"{self.path}/_compacted", "base_upto")
+        batches = _numbered_folders(spark, self.path, BATCH_COL, after=bases[-1] if bases else -1)
         if not batches and not bases:
             if schema is None:
                 raise FileNotFoundError(self.path)
@@ -82,10 +84,9 @@ class VersionedTable:
         if bases:
             parts.append(spark.read.parquet(f"{self.path}/_compacted/base_upto={upto}")
                          .withColumn(BATCH_COL, F.lit(upto)))
-        newer = [b for b in batches if b > upto]
-        if newer:
+        if batches:
             parts.append(spark.read.option("basePath", self.path)
-                         .parquet(*[batch_folder(self.path, b) for b in newer]))
+                         .parquet(*[batch_folder(self.path, b) for b in batches]))
         versions = parts[0]
         for p in parts[1:]:
             versions = versions.unionByName(p)
@@ -115,7 +116,12 @@ class SnapshotTable:
         df.write.mode("overwrite").parquet(batch_folder(self.path, batch_id))
 
     def latest_before(self, spark: SparkSession, batch_id: int | None) -> DataFrame | None:
-        """The newest snapshot written by a batch before ``batch_id`` (all batches when None)."""
+        """The newest snapshot written by a batch before ``batch_id`` (all batches when None).
+
+        That is nearly always the batch just before, so it is tried without a listing.
+        """
+        if batch_id and _committed(spark, batch_folder(self.path, batch_id - 1)):
+            return spark.read.parquet(batch_folder(self.path, batch_id - 1))
         done = [b for b in _numbered_folders(spark, self.path, BATCH_COL)
                 if batch_id is None or b < batch_id]
         if not done:

@@ -91,7 +91,7 @@ def test_publish_round_trips_values(spark, tables_dir, scratch):
     src = {r.id: r for r in spark.read.parquet(f"{tables_dir}/stream_comments.parquet").collect()}
     rows = out.collect()
     assert len(rows) == len(src)
-    for r in rows[:2000]:
+    for r in rows:
         msg = json.loads(r.value)
         assert list(msg) == ["id", "event_time", "airline", "text", "sentiment"]
         s = src[r.id]

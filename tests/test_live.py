@@ -1,12 +1,14 @@
+from functools import partial
+
 import pytest
 
 from aerosent.plans import live as jobs
 from tests.oracle import assert_same, duck, norm
 
 CASES = [
-    (jobs.filter_comments, jobs.FILTER_COMMENTS_SQL),
+    (partial(jobs.filter_comments, airline="NimbusAirways", sentiment="negative"), jobs.FILTER_COMMENTS_SQL),
     (jobs.bucket_counts, jobs.BUCKET_COUNTS_SQL),
-    (jobs.airline_bucket_counts, jobs.AIRLINE_BUCKET_COUNTS_SQL),
+    (partial(jobs.airline_bucket_counts, airline="NimbusAirways"), jobs.AIRLINE_BUCKET_COUNTS_SQL),
     (jobs.airline_hourly_counts, jobs.AIRLINE_HOURLY_COUNTS_SQL),
     (jobs.bucket_scores, jobs.BUCKET_SCORES_SQL),
     (jobs.latest_buckets, jobs.LATEST_BUCKETS_SQL),
@@ -14,7 +16,7 @@ CASES = [
     (jobs.densify_series, jobs.DENSIFY_SERIES_SQL),
     (jobs.collect_series, jobs.COLLECT_SERIES_SQL),
     (jobs.sentiment_trend, jobs.SENTIMENT_TREND_SQL),
-    (jobs.airline_trend, jobs.AIRLINE_TREND_SQL),
+    (partial(jobs.airline_trend, airline="NimbusAirways"), jobs.AIRLINE_TREND_SQL),
     (jobs.all_airline_trends, jobs.ALL_AIRLINE_TRENDS_SQL),
     (jobs.score_trend, jobs.SCORE_TREND_SQL),
     (jobs.latest_comments, jobs.LATEST_COMMENTS_SQL),
@@ -26,11 +28,11 @@ CASES = [
 ]
 
 
-@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+@pytest.mark.parametrize("job,sql", CASES, ids=[getattr(c[0], "func", c[0]).__name__ for c in CASES])
 @pytest.mark.parametrize("which", ["sf0.01", "odd"])
 def test_live_matches_sql(spark, which, job, sql, tables_dir, odd_dir):
     d = tables_dir if which == "sf0.01" else odd_dir
-    assert_same(job(spark, d), duck(d), sql, job.__name__)
+    assert_same(job(spark, d), duck(d), sql, "live job")
 
 
 def test_lateness_quantiles_within_rank_error(spark, tables_dir):

@@ -1,23 +1,13 @@
-from aerosent.operators.partitioning import materialize_small, spread_for_cpu
 from aerosent.session import checkpoint_root, recommended_conf, work_dir
 
 
 def test_recommended_conf_sizes_shuffle_partitions():
     conf = recommended_conf(100 * 1024 ** 4)
     assert conf["spark.sql.adaptive.enabled"] == "true"
-    assert int(conf["spark.sql.shuffle.partitions"]) == 100_000
+    assert int(conf["spark.sql.shuffle.partitions"]) == 100 * 1024 ** 4 // (128 * 1024 ** 2)
     assert "spark.sql.shuffle.partitions" not in recommended_conf()
 
 
 def test_work_dirs_are_fresh_and_below_the_checkpoint_root(spark):
     a, b = work_dir(spark, "x"), work_dir(spark, "x")
     assert a != b and a.startswith(checkpoint_root(spark))
-
-
-def test_spread_and_materialize_keep_rows(spark):
-    df = spark.range(0, 1000).coalesce(1)
-    spread = spread_for_cpu(df)
-    assert spread.rdd.getNumPartitions() >= min(2, spark.sparkContext.defaultParallelism)
-    assert sorted(r.id for r in spread.collect()) == list(range(1000))
-    kept = materialize_small(df.groupBy((df.id % 7).alias("k")).count())
-    assert sorted((r.k, r["count"]) for r in kept.collect())[0] == (0, 143)

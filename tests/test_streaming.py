@@ -8,7 +8,7 @@ from aerosent.operators.models import WordListModel
 from aerosent.plans.labelling import label_comments
 from aerosent.streaming import aggregates as agg
 from aerosent.streaming import feeds, ingest, labelling
-from aerosent.streaming.dedupe import first_per_key
+from aerosent.streaming.dedupe import first_per_key, write_new_keys
 from aerosent.streaming.sinks import VersionedTable
 
 T = dt.datetime
@@ -101,9 +101,7 @@ def test_first_per_key_is_exact_within_and_across_batches(spark, scratch):
           SIGHTINGS, landing, 0)
 
     def start():
-        return first_per_key(_source(spark, landing, SIGHTINGS), "comment_id", ["fetch_seq", "pos"]) \
-            .writeStream.format("parquet").option("path", out).option("checkpointLocation", ck) \
-            .trigger(availableNow=True).start()
+        return write_new_keys(first_per_key(_source(spark, landing, SIGHTINGS), "comment_id", ["fetch_seq", "pos"]), out, ck)
 
     _run(start())
     _land(spark, [("c1", 3, 0, "again"), (None, 3, 1, "z"), ("c3", 3, 2, "new")], SIGHTINGS, landing, 1)
