@@ -59,17 +59,12 @@ def first_per_id(decoded: DataFrame, order_col: str = "msg_offset") -> DataFrame
     return first.select("id", *[F.col(f"_m.{c}").alias(c) for c in COMMENT_COLUMNS[1:]])
 
 
-def merge_new_comments(table: DataFrame, decoded: DataFrame,
-                       order_col: str = "msg_offset") -> DataFrame:
-    """The table plus one row per id it does not hold yet; stored rows are never overwritten.
+def new_comments(table: DataFrame, decoded: DataFrame, order_col: str = "msg_offset") -> DataFrame:
+    """One row per id that the table does not hold yet: a primary-key insert where the first write wins.
 
-    A primary-key insert where the first write wins: the candidates are reduced
-    to one per id, anti-joined on id against the table and appended.  Merging
-    the result again adds nothing.
+    Once these rows are in the table, the same messages add nothing.
     """
-    stored = table.select(*COMMENT_COLUMNS)
-    fresh = first_per_id(decoded, order_col).join(stored.select("id"), "id", "left_anti")
-    return stored.unionByName(fresh.select(*COMMENT_COLUMNS))
+    return first_per_id(decoded, order_col).join(table.select("id"), "id", "left_anti").select(*COMMENT_COLUMNS)
 
 
 def encode_messages(comments: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from aerosent.operators import listing as ops
 from aerosent.operators import messages as msg_ops
 from aerosent.session import ensure_utc, work_dir
+from aerosent.sources.sinks import path_exists
 from aerosent.sources.tables import read_table
 
 
@@ -187,15 +188,15 @@ def merge_comments_into_table(spark: SparkSession, tables_dir: str,
                               target: str | None = None) -> DataFrame:
     """Insert comments of new ids from the topic into the comments table; stored rows win.
 
-    The merged table is written to ``target`` (default: a fresh folder under the
-    checkpoint root) and read back.  Merging the same messages into the written
-    table again would add nothing.
+    ``target`` (default: a fresh folder under the checkpoint root) starts as a copy
+    of the stored comments if it doesn't exist yet.  Only new comments are appended
+    to it, so running the job again adds nothing.
     """
-    comments = _read(spark, tables_dir, "stream_comments")
-    decoded = msg_ops.decode_messages(_read(spark, tables_dir, "comment_messages"))
-    merged = msg_ops.merge_new_comments(comments, decoded)
     out = target or work_dir(spark, "comments_merged")
-    merged.write.mode("overwrite").parquet(out)
+    if not path_exists(spark, out):
+        _read(spark, tables_dir, "stream_comments").select(*msg_ops.COMMENT_COLUMNS).write.parquet(out)
+    decoded = msg_ops.decode_messages(_read(spark, tables_dir, "comment_messages"))
+    msg_ops.new_comments(spark.read.parquet(out), decoded).write.mode("append").parquet(out)
     return spark.read.parquet(out)
 
 

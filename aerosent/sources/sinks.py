@@ -38,10 +38,13 @@ def read_table_target(spark: SparkSession, target, partition_column: str | None
     return spark.read.parquet(str(target))
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(str(path))
+    return hadoop.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop)
+
+
 def last_id(spark: SparkSession, target, column: str = "id") -> int:
     """The largest id that a table target holds; 0 if it is empty or a folder that doesn't exist yet."""
-    if not isinstance(target, dict):
-        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(str(target))
-        if not path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
-            return 0
+    if not isinstance(target, dict) and not path_exists(spark, target):
+        return 0
     return int(read_table_target(spark, target).agg({column: "max"}).first()[0] or 0)

@@ -10,33 +10,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-MESSAGE_SCHEMA = "msg_offset bigint, published_at timestamp, value string"
+TOPIC_ORDER = ("published_at", "partition", "msg_offset")
+
+
+def topic_options(bootstrap_servers: str, topic: str, starting_offsets: str = "latest") -> dict[str, str]:
+    """Reader options of a Kafka topic.
+
+    The comment service starts at the latest offset; pass ``"earliest"`` to
+    replay the topic, or offsets per partition as JSON.
+    """
+    return {"kafka.bootstrap.servers": bootstrap_servers, "subscribe": topic, "startingOffsets": starting_offsets}
 
 
 def read_topic_stream(spark: SparkSession, bootstrap_servers: str, topic: str,
                       starting_offsets: str = "latest") -> DataFrame:
-    """Raw messages of a Kafka topic as a stream of (msg_offset, published_at, value).
+    """Raw messages of a Kafka topic as a stream of (partition, msg_offset, published_at, value).
 
-    The comment service starts at the latest offset; pass ``"earliest"`` to
-    replay the topic.
+    Messages are spread over partitions, so a record is known by its partition
+    and offset, and ``TOPIC_ORDER`` is the order of publishing.
     """
-    raw = spark.readStream.format("kafka") \
-        .option("kafka.bootstrap.servers", bootstrap_servers) \
-        .option("subscribe", topic).option("startingOffsets", starting_offsets).load()
-    return raw.select(F.col("offset").alias("msg_offset"),
+    raw = spark.readStream.format("kafka").options(**topic_options(bootstrap_servers, topic, starting_offsets)).load()
+    return raw.select("partition", F.col("offset").alias("msg_offset"),
                       F.col("timestamp").alias("published_at"),
                       F.col("value").cast("string").alias("value"))
 
 
-def read_landed_messages_stream(spark: SparkSession, path: str,
-                                max_files_per_trigger: int | None = None) -> DataFrame:
-    """Landed message files under ``path`` as a stream, oldest files first."""
-    reader = spark.readStream.schema(MESSAGE_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path)
-
-
 def publish_to_kafka(messages: DataFrame, bootstrap_servers: str, topic: str) -> None:
     """Send (value) rows unkeyed to a Kafka topic (at-least-once)."""
     messages.select(F.col("value").cast("binary").alias("value")).write.format("kafka") \

@@ -9,30 +9,42 @@ restart neither loses nor doubles rows.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from aerosent.operators.messages import COMMENT_COLUMNS, decode_messages, message_rejects
 from aerosent.streaming.dedupe import first_per_key, write_new_keys
+from aerosent.streaming.sinks import batch_folder
 
 
-def quarantine_messages(messages: DataFrame, rejects_path: str, checkpoint: str,
-                        trigger: dict | None = None) -> StreamingQuery:
-    """Start only the rejects query: records that cannot become comments."""
-    return message_rejects(messages).writeStream.format("parquet").option("path", rejects_path) \
+def quarantine_messages(messages: DataFrame, rejects_path: str, checkpoint: str, trigger: dict | None = None,
+                        order: Sequence[str] = ("msg_offset",)) -> StreamingQuery:
+    """Start only the rejects query: records that cannot become comments, with their place in the topic."""
+    return message_rejects(messages, keep=tuple(order)).writeStream.format("parquet").option("path", rejects_path) \
         .option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})).start()
 
 
-def ingest_comments(messages: DataFrame, comments_path: str, rejects_path: str,
-                    checkpoint: str, trigger: dict | None = None, write=None) -> tuple[StreamingQuery, StreamingQuery]:
+def ingest_comments(messages: DataFrame, comments_path: str, rejects_path: str, checkpoint: str,
+                    trigger: dict | None = None, order: Sequence[str] = ("msg_offset",),
+                    stored: DataFrame | None = None) -> tuple[StreamingQuery, StreamingQuery]:
     """Start the typed-comments query and the rejects query over one message stream.
 
-    New comments land in Parquet folders below ``comments_path``, one per batch;
-    pass ``write`` (see ``insert_new_comments``) to put them into a table instead.
+    ``order`` names the columns that order the messages; a topic of several
+    partitions needs ``sources.topics.TOPIC_ORDER``.  New comments land below
+    ``comments_path``, one Parquet folder per batch.  With ``stored``, the rows
+    of an existing comments table, ids that it holds are left out: the first
+    write of an id wins, and the table is ``stored`` plus that folder.
     """
     trig = trigger or {"availableNow": True}
-    typed = first_per_key(decode_messages(messages), "id", ["msg_offset"]) \
-        .select(*COMMENT_COLUMNS)
-    q_rows = write_new_keys(typed, comments_path, f"{checkpoint.rstrip('/')}/comments", trig, write)
-    q_bad = quarantine_messages(messages, rejects_path, f"{checkpoint.rstrip('/')}/rejects", trig)
+    typed = first_per_key(decode_messages(messages, keep=tuple(order)), "id", order).select(*COMMENT_COLUMNS)
+
+    def insert(batch: DataFrame, batch_id: int) -> None:
+        batch.join(stored.select("id"), "id", "left_anti").write.mode("overwrite") \
+            .parquet(batch_folder(comments_path, batch_id))
+
+    q_rows = write_new_keys(typed, comments_path, f"{checkpoint.rstrip('/')}/comments", trig,
+                            None if stored is None else insert)
+    q_bad = quarantine_messages(messages, rejects_path, f"{checkpoint.rstrip('/')}/rejects", trig, order)
     return q_rows, q_bad

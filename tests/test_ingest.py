@@ -43,10 +43,7 @@ def test_decoded_and_rejects_cover_every_record(spark, odd_dir):
 
 
 def test_merge_is_idempotent(spark, tables_dir, scratch):
-    from aerosent.operators.messages import decode_messages, merge_new_comments
-
     merged = jobs.merge_comments_into_table(spark, tables_dir, target=f"{scratch}/merged")
-    decoded = decode_messages(spark.read.parquet(f"{tables_dir}/comment_messages.parquet"))
-    again = merge_new_comments(merged, decoded)
-    assert again.count() == merged.count()
+    n = merged.count()
+    assert jobs.merge_comments_into_table(spark, tables_dir, target=f"{scratch}/merged").count() == n
     assert merged.select("id").distinct().count() == merged.count()

@@ -77,7 +77,6 @@ def test_merge_keeps_stored_rows(spark):
         [(10, 1, None, "A", "clash", "negative"), (11, 2, None, "B", "second", "neutral"),
          (9, 2, None, "B", "first", "neutral")],
         "msg_offset bigint, " + messages.COMMENT_SCHEMA)
-    merged = {r.id: r.text for r in messages.merge_new_comments(table, decoded).collect()}
-    assert merged == {1: "stored", 2: "first"}
-    again = messages.merge_new_comments(messages.merge_new_comments(table, decoded), decoded)
-    assert again.count() == 2
+    merged = {r.id: r.text for r in messages.new_comments(table, decoded).collect()}
+    assert merged == {2: "first"}
+    assert messages.new_comments(table.unionByName(messages.new_comments(table, decoded)), decoded).count() == 0

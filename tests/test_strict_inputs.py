@@ -2,7 +2,6 @@
 
 import json
 from datetime import datetime, timezone
-from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -16,7 +15,9 @@ from aerosent.plans import live as live_jobs
 from aerosent.session import ensure_utc
 from aerosent.sources.csv import append_archive, parse_archive_blocks, read_archive_files
 from aerosent.sources.sinks import last_id
+from aerosent.sources.topics import TOPIC_ORDER, topic_options
 from aerosent.streaming.dedupe import first_per_key, write_new_keys
+from aerosent.streaming.ingest import ingest_comments
 from aerosent.streaming.sinks import SnapshotTable, VersionedTable
 
 
@@ -151,11 +152,10 @@ def _start_stream(spark, schema, base):
 
 def test_a_far_off_date_does_not_stop_the_stream(spark, scratch):
     schema = "k string, n bigint, t timestamp"
-    start = partial(_start_stream, spark, schema, scratch)
     for wave in ([("a", 2, None), ("a", 1, None)], [("a", 3, None), ("b", 4, None)]):
         df = spark.createDataFrame(wave, schema).withColumn("t", F.expr("timestamp'9999-12-31 00:00:00'"))
         df.write.mode("append").parquet(f"{scratch}/in")
-        start().awaitTermination()
+        _start_stream(spark, schema, scratch).awaitTermination()
     assert {(r.k, r.n) for r in spark.read.parquet(f"{scratch}/out").select("k", "n").collect()} == {("a", 1), ("b", 4)}
 
 
@@ -169,3 +169,26 @@ def test_per_batch_work_has_a_bound(spark, scratch):
     for i in (0, 1, 5):
         snapshots.write_batch(spark.createDataFrame([(i,)], "n int"), i)
     assert [snapshots.latest_before(spark, i).first()[0] for i in (1, 2, 4, 6)] == [0, 1, 1, 5]
+
+
+def test_topic_reader_starts_at_the_latest_offset():
+    assert topic_options("host:9092", "comments")["startingOffsets"] == "latest"
+    assert topic_options("host:9092", "comments", "earliest") == {
+        "kafka.bootstrap.servers": "host:9092", "subscribe": "comments", "startingOffsets": "earliest"}
+
+
+def test_a_partitioned_topic_fills_a_table_once(spark, scratch):
+    def message(i, text):
+        return json.dumps({"id": i, "text": text})
+
+    schema = "partition int, msg_offset long, published_at timestamp, value string"
+    stored = spark.createDataFrame([(1, None, "A", "stored", "neutral")], COMMENTS)
+    waves = [[(0, 5, T(2025, 1, 1, 2), message(2, "later")), (1, 0, T(2025, 1, 1, 1), message(2, "first")), (1, 1, T(2025, 1, 1), "ping")],
+             [(0, 6, T(2025, 1, 1, 3), message(1, "clash")), (2, 0, T(2025, 1, 1, 3), message(2, "again"))]]
+    for wave in waves:
+        spark.createDataFrame(wave, schema).write.mode("append").parquet(f"{scratch}/in")
+        stream = spark.readStream.schema(schema).parquet(f"{scratch}/in")
+        for query in ingest_comments(stream, f"{scratch}/new", f"{scratch}/bad", f"{scratch}/ck", order=TOPIC_ORDER, stored=stored):
+            query.awaitTermination()
+    assert [(r.id, r.text) for r in spark.read.parquet(f"{scratch}/new").collect()] == [(2, "first")]
+    assert [(r.partition, r.msg_offset, r.value) for r in spark.read.parquet(f"{scratch}/bad").collect()] == [(1, 1, "ping")]
