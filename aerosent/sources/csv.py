@@ -32,15 +32,6 @@ def read_posts_csv(spark: SparkSession, path: str, schema: str | None = None) ->
     return reader.csv(path)
 
 
-def write_posts_csv(posts: DataFrame, path: str) -> None:
-    """Write posts as one CSV file with a header, ISO UTC timestamps, quotes doubled."""
-    posts.coalesce(1).write.mode("overwrite") \
-        .option("header", "true").option("escape", '"').option("quote", '"') \
-        .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX") \
-        .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false") \
-        .csv(path)
-
-
 def archive_rows(comments: DataFrame) -> DataFrame:
     """Comments in archive field order, the time as ``yyyy-MM-dd HH:mm:ss`` (UTC, no fraction)."""
     ts = F.col("event_time") if dict(comments.dtypes)["event_time"] == "string" \
