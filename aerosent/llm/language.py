@@ -76,7 +76,7 @@ class LanguageModel:
         return ([self.languages[b] if ok else UNKNOWN for b, ok in zip(best, letters)], np.where(letters, share, 0.0))
 
 
-def fit_language(docs: DataFrame, docs_per_language: int = 2000, smoothing: float = 0.5) -> LanguageModel:
+def fit_language(docs: DataFrame, docs_per_language: int = 1000, smoothing: float = 0.5) -> LanguageModel:
     """Learn from documents with text and lang.
 
     At most docs_per_language documents of each language count, chosen by a hash
