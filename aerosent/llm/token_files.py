@@ -13,7 +13,9 @@ import os
 import re
 import uuid
 import zlib
+from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -28,31 +30,87 @@ from aerosent.session import work_dir
 
 SEQUENCE = 2048
 SEQUENCES_PER_BATCH = 256
-CACHED_PIECES = 400_000
+#: Words and word parts that a worker remembers, in some 200 MB.
+CACHED_WORDS, CACHED_PARTS = 800_000, 500_000
 #: A space between two visible characters: byte-level BPE never joins what lies on its two sides.
 _GAP = re.compile(r"(?<=\S) (?=\S)")
+_TWO_SPACES = re.compile(r"\s\s")
+#: Parts of a word with its leading space that BPE keeps apart: letters and digits, and what else
+#: there is with the letters that follow it.
+_PARTS = re.compile(r" ?[^\W_]+|(?:(?!(?<=\S) [^\W_])[\W_])+[^\W_]*")
+#: How byte-level BPE writes a space.
+SPACE = "Ġ"
+_PROBE = "It's  a test:\n\n  2²x_y <b>Über</b>.\tEnd\n"
+
+
+def _byte_letters() -> dict[int, int]:
+    """The letters that byte-level BPE writes for bytes: visible ones stand for themselves."""
+    visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    rest = [b for b in range(256) if b not in visible]
+    return {b: b for b in visible} | {b: 256 + i for i, b in enumerate(rest)}
 
 
 class TextEncoder:
-    """Encodes texts with a byte-level BPE tokenizer; remembers the ids of pieces between spaces."""
+    """Encodes texts with a GPT-2 style byte-level BPE tokenizer.
+
+    It remembers the ids of words and of their parts, so the tokenizer sees
+    each part once, not once per occurrence.  Texts that hold one of the
+    tokenizer's special strings go to it whole.
+    """
 
     def __init__(self, tokenizer_json: str, dtype: np.dtype) -> None:
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a worker on each core
-        self.tokenizer, self.dtype, self.known = Tokenizer.from_str(tokenizer_json), dtype, {}
+        self.tokenizer, self.type = Tokenizer.from_str(tokenizer_json), "H" if dtype.itemsize == 2 else "I"
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.letters, self.words, self.parts = _byte_letters(), {}, {}
+        if self.encode([_PROBE]) != [self._whole(_PROBE)]:
+            raise ValueError("the tokenizer splits texts in another way than byte-level BPE")
+
+    def _whole(self, text: str) -> bytes:
+        return array(self.type, self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+    def _letters(self, word: str) -> bytes:
+        """A word of letters with its leading space: one unit for BPE, so there is no need to split it again."""
+        unit = word if word.isascii() else word.encode().decode("latin-1").translate(self.letters)
+        return array(self.type, [t.id for t in self.tokenizer.model.tokenize(SPACE + unit)]).tobytes()
+
+    def _word(self, word: str) -> bytes:
+        """Any other word with its leading space, part by part."""
+        ids = []
+        for part in _PARTS.findall(" " + word):
+            if part[0] == " " and part[1:].isalpha():
+                known = self.words.get(part[1:])
+                if known is None:
+                    known = self.words[part[1:]] = self._letters(part[1:])
+            else:
+                known = self.parts.get(part)
+                if known is None:
+                    known = self.parts[part] = self._whole(part)
+            ids.append(known)
+        return b"".join(ids)
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
-        """The ids of each text as little-endian numbers of dtype."""
-        if len(self.known) > CACHED_PIECES:
-            self.known.clear()
-        split = [_GAP.split(text or "") for text in texts]
-        starts = self.tokenizer.encode_batch_fast([pieces.pop(0) for pieces in split], add_special_tokens=False)
-        new = list(set().union(*split).difference(self.known))
-        coded = self.tokenizer.encode_batch_fast([" " + p for p in new], add_special_tokens=False)
-        self.known.update((p, np.array(c.ids, self.dtype).tobytes()) for p, c in zip(new, coded))
-        return [b"".join([np.array(c.ids, self.dtype).tobytes(), *map(self.known.__getitem__, pieces)])
-                for c, pieces in zip(starts, split)]
+        """The ids of each text as little-endian numbers."""
+        if len(self.words) > CACHED_WORDS:
+            self.words.clear()
+        if len(self.parts) > CACHED_PARTS:
+            self.parts.clear()
+        texts = [t or "" for t in texts]
+        split = [None if any(s in t for s in self.special) else _GAP.split(t) if _TWO_SPACES.search(t) else t.split(" ")
+                 for t in texts]
+        starts = [self._whole(t if words is None else words.pop(0)) for t, words in zip(texts, split)]
+        for word in set().union(*filter(None, split)).difference(self.words):
+            self.words[word] = self._letters(word) if word.isalpha() else self._word(word)
+        known = self.words.__getitem__
+        return [start + b"".join(map(known, words)) if words else start for start, words in zip(starts, split)]
+
+
+@lru_cache(maxsize=1)
+def shared_encoder(tokenizer_json: str, dtype: np.dtype) -> TextEncoder:
+    """The encoder of a worker process, which keeps what it has learnt from task to task."""
+    return TextEncoder(tokenizer_json, dtype)
 
 
 def _open(path: str) -> tuple[pyarrow.fs.FileSystem, str]:
@@ -137,17 +195,17 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str | None =
     that share a key follow each other.  A task that runs again writes a file of
     its own, and the index names the one that counts.
     """
+    from tokenizers import Tokenizer
+
     folder = folder or work_dir(docs.sparkSession, "token-files")
     with open(tokenizer_file, encoding="utf-8") as f:
-        tokenizer = docs.sparkSession.sparkContext.broadcast(f.read())
+        text = f.read()
+    dtype = np.dtype("<u2" if max(Tokenizer.from_str(text).get_vocab_size(), end_id + 1) <= 1 << 16 else "<u4")
+    tokenizer = docs.sparkSession.sparkContext.broadcast(text)
     kind = docs.schema[key].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from tokenizers import Tokenizer
-
-        small = Tokenizer.from_str(tokenizer.value).get_vocab_size() <= 1 << 16 and end_id < 1 << 16
-        dtype = np.dtype("<u2" if small else "<u4")
-        encoder, end = TextEncoder(tokenizer.value, dtype), np.array([end_id], dtype).tobytes()
+        encoder, end = shared_encoder(tokenizer.value, dtype), np.array([end_id], dtype).tobytes()
         part, writer, at = TaskContext.get().partitionId(), None, 0
         for batch in batches:
             for first in range(0, len(batch), 256):
