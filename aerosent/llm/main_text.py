@@ -1,10 +1,10 @@
 """Main text of web pages by the distribution of text over lines.
 
 Markup is stripped so that every block of a page becomes one line; a line from
-page furniture (menus, footers, adverts, forms, comments, ...) keeps its place
-but has no length.  Text lengths are then summed over windows of lines.  Where
-the sum surges from nothing a stretch of text begins, and where it falls back
-to nothing the stretch ends; the article is the text between these points.
+page furniture (menus, footers, adverts, forms, comments, ...) has no length.
+The article begins where the length first surges from nothing and ends where it
+dives to nothing for good; all lines with a length between these points are
+its text, however short they are and whatever furniture stands between them.
 """
 
 from __future__ import annotations
@@ -18,7 +18,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-WINDOW = 3
 #: Comments, declarations, raw-text elements as a whole, then single tags.
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<[!?][^>]*>"
@@ -65,22 +64,25 @@ def _is_furniture(tag: str, attributes: str, in_article: bool) -> bool:
     return False
 
 
-def page_lines(page: str) -> tuple[list[str], np.ndarray, np.ndarray]:
-    """The page's blocks in order, whether each is furniture, and whether it lies in an article."""
+def page_lines(page: str) -> tuple[list[str], np.ndarray, np.ndarray, np.ndarray]:
+    """The page's blocks in order, whether each is furniture, the number of its outermost article (0: none), and whether it is an <h1>."""
     lines: list[str] = []
     furniture: list[bool] = []
-    article: list[bool] = []
-    open_tags: list[tuple[str, bool, bool]] = []
-    dull = inside = False
+    article: list[int] = []
+    headline: list[bool] = []
+    open_tags: list[tuple[str, bool, int, bool]] = []
+    dull, inside, heading = False, 0, False
+    articles = 0
     words: list[str] = []
 
     def end_line() -> None:
         text = _SPACE.sub(" ", html.unescape("".join(words))).strip()
         words.clear()
-        if text or dull and (not furniture or not furniture[-1]):
+        if text:
             lines.append(text)
             furniture.append(dull)
             article.append(inside)
+            headline.append(heading)
 
     at = 0
     for m in _MARKUP.finditer(page):
@@ -95,49 +97,43 @@ def page_lines(page: str) -> tuple[list[str], np.ndarray, np.ndarray]:
         if m[2]:
             for i in range(len(open_tags) - 1, -1, -1):
                 if open_tags[i][0] == tag:
-                    if open_tags[i][1:] != (dull, inside):
+                    if open_tags[i][1:] != (dull, inside, heading):
                         end_line()
-                    dull, inside = open_tags[i][1:]
+                    dull, inside, heading = open_tags[i][1:]
                     del open_tags[i:]
                     break
         elif tag not in _VOID and not m[4].endswith("/"):
-            before = (dull, inside)
-            now = (dull or _is_furniture(tag, m[4], inside), inside or tag in ("article", "main"))
+            before = (dull, inside, heading)
+            if tag in ("article", "main") and not inside:
+                articles += 1
+            now = (dull or _is_furniture(tag, m[4], inside > 0), inside or (articles if tag in ("article", "main") else 0),
+                   heading or tag == "h1")
             if now != before:
                 end_line()
             open_tags.append((tag, *before))
-            dull, inside = now
-            if dull and not before[0]:
-                end_line()
+            dull, inside, heading = now
     words.append(page[at:])
     end_line()
-    return lines, np.array(furniture, bool), np.array(article, bool)
+    return lines, np.array(furniture, bool), np.array(article, np.int64), np.array(headline, bool)
 
 
-def extract_main_text(page: str | None, window: int = WINDOW) -> str:
+def extract_main_text(page: str | None) -> str:
     """The article's text, its blocks joined by one space; empty if there is none.
 
-    If the page marks an article, lines outside it have no length either.
-    Otherwise the stretch with the most text is kept, and with it every stretch
-    at least a third as long.  Furniture of fewer lines than the window doesn't
-    cut a stretch in two.
+    Everything but furniture counts.  Only if one <article> or <main> holds most
+    of that text, what precedes or follows all articles and the <h1> is left out.
     """
     if not page:
         return ""
-    lines, furniture, article = page_lines(page)
+    lines, furniture, article, headline = page_lines(page)
     length = np.where(furniture, 0, [len(x) for x in lines])
-    in_article = bool((length[article] > 0).any())
-    if in_article:
-        length = np.where(article, length, 0)
     if not length.any():
         return ""
-    # sums[i] covers line i and the window - 1 lines before it
-    filled = np.concatenate([[False], np.convolve(length, np.ones(window, np.int64)) > 0, [False]])
-    surge = np.flatnonzero(filled[1:] & ~filled[:-1])
-    dive = np.flatnonzero(~filled[1:] & filled[:-1]) - window + 1
-    size = np.array([length[a:b].sum() for a, b in zip(surge, dive)])
-    keep = size * 3 >= (0 if in_article else size.max())
-    return " ".join(lines[i] for a, b, ok in zip(surge, dive, keep) if ok for i in range(a, b) if length[i])
+    marked = length > 0
+    if 2 * np.bincount(article, length)[1:].max(initial=0) > length.sum():
+        marked &= (article > 0) | headline
+    surge, *_, dive = np.flatnonzero(np.diff(marked, prepend=False, append=False))
+    return " ".join(lines[i] for i in range(surge, dive) if length[i])
 
 
 def main_text(pages: DataFrame, keep: tuple[str, ...] = ("page_id", "url")) -> DataFrame:

@@ -187,6 +187,16 @@ def test_main_text_with_and_without_an_article(spark):
     assert main_text(df.limit(0)).count() == 0
 
 
+def test_main_text_keeps_short_parts_between_furniture():
+    share = "<ul class='share'><li>Mail</li><li>Print</li><li>Copy</li></ul>"
+    related = "<aside><ul><li>One</li><li>Two</li><li>Three</li></ul></aside>"
+    body = f"<h1>Head</h1>{share}<p>{'Long part. ' * 30}</p>{related}<p>The end.</p>"
+    want = f"Head {'Long part. ' * 30}The end."
+    assert extract_main_text(f"<div>{body}</div>") == want
+    assert extract_main_text(f"<div>{body}</div><article>Teaser</article>") == f"{want} Teaser"
+    assert extract_main_text(f"<p>Before</p><h1>Head</h1>{share}<article><p>{'Long part. ' * 30}</p>{related}<p>The end.</p></article><p>After</p>") == want
+
+
 def brute_components(texts, n, threshold):
     sets = {}
     for i, t in texts.items():
