@@ -23,7 +23,9 @@ from aerosent.llm.textbytes import WHITE, TextSlice, text_slices
 Q = 8
 #: Long benchmark items are searched piece by piece; shorter ones than the least say too little.
 PIECE, LEAST = 512, 40
-ITEMS_PER_PASS = 20_000
+#: Overlapping parts of items, for copies of less than a piece: a run of PART + STEP - 1 bytes holds a whole part.
+PART, STEP = 128, 64
+ITEMS_PER_PASS = 10_000
 _FOLD = np.arange(256, dtype=np.uint8)
 _FOLD[WHITE] = 32
 
@@ -42,9 +44,10 @@ def _slot(grams: np.ndarray, size: int) -> np.ndarray:
 
 @dataclass
 class PassageIndex:
-    """The q-grams of benchmark pieces, with each piece's budget of edits."""
+    """The q-grams of benchmark pieces and parts, with each one's budget of edits."""
 
     items: np.ndarray
+    is_part: np.ndarray
     pieces: list[np.ndarray]
     edits: np.ndarray
     grams: np.ndarray
@@ -54,13 +57,16 @@ class PassageIndex:
 
     @classmethod
     def build(cls, items: list[tuple[int, str]], edit_rate: float) -> PassageIndex:
-        owners, pieces = [], []
+        owners, is_part, pieces = [], [], []
         for item, text in items:
             data = _FOLD[np.frombuffer(text.strip().lower().encode("utf-8", "replace"), np.uint8)]
             if len(data) >= LEAST:
-                for part in np.array_split(data, -(-len(data) // PIECE)):
-                    owners.append(item)
-                    pieces.append(part)
+                whole = np.array_split(data, -(-len(data) // PIECE))
+                last = len(data) - PART
+                parts = [data[i: i + PART] for i in (*range(0, last, STEP), last)] if last > 0 else []
+                owners += [item] * (len(whole) + len(parts))
+                is_part += [False] * len(whole) + [True] * len(parts)
+                pieces += whole + parts
         lengths = np.array([len(p) for p in pieces], np.int64)
         edits = np.minimum((lengths * edit_rate).astype(np.int64), (lengths - Q) // (2 * Q))
         flat = np.concatenate([_qgrams(p) for p in pieces]) if pieces else np.zeros(0, np.uint64)
@@ -71,22 +77,22 @@ class PassageIndex:
         grams, starts = np.unique(flat[order], return_index=True)
         table = np.zeros(1 << max(16, (16 * len(grams)).bit_length()), bool)
         table[_slot(grams, len(table))] = True
-        return cls(np.array(owners, np.int64), pieces, edits, grams, np.append(starts, len(flat)),
-                   np.stack([piece, place], axis=1)[order], table)
+        return cls(np.array(owners, np.int64), np.array(is_part, bool), pieces, edits, grams, np.append(starts, len(flat)),
+                   np.stack([piece, place], axis=1).astype(np.int32)[order], table)
 
-    def find(self, part: TextSlice) -> list[tuple[int, int, int, int]]:
-        """Row, piece, position (bytes) and edits of every passage in a slice."""
+    def find(self, part: TextSlice) -> dict[tuple[int, int], tuple[int, int]]:
+        """Edits and position (bytes) of the best passage for each row of a slice and item found in it."""
         data = _FOLD[part.data]
         grams = _qgrams(data)
         at = np.flatnonzero(self.table[_slot(grams, len(self.table))])
         if not len(at) or not len(self.grams):
-            return []
+            return {}
         g = np.minimum(np.searchsorted(self.grams, grams[at]), len(self.grams) - 1)
         real = self.grams[g] == grams[at]
         at, g = at[real], g[real]
         count = self.starts[g + 1] - self.starts[g]
         hit = np.repeat(self.starts[g], count) + np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
-        piece, place = self.postings[hit].T
+        piece, place = self.postings[hit].T.astype(np.int64)
         at = np.repeat(at, count)
         # diagonals are counted from the slice's start, so texts can't share one by more than their edges
         width = self.edits[piece] + 1
@@ -97,17 +103,19 @@ class PassageIndex:
         lengths = np.array([len(p) for p in self.pieces])
         enough = n >= lengths[piece] - Q + 1 - Q * self.edits[piece]
         piece, start = piece[enough], band[enough] * (self.edits[piece[enough]] + 1) - PIECE
-        if not len(piece):
-            return []
         middle = np.clip(start + lengths[piece] // 2, 0, len(data) - 1)
         row = np.searchsorted(part.offsets, middle, side="right") - 1
-        cost, begin = self._align(data, piece, start, part.offsets[row], part.offsets[row + 1])
-        found: dict[tuple[int, int, int], tuple[int, int]] = {}
-        for r, p, s, c in zip(row.tolist(), piece.tolist(), (begin - part.offsets[row]).tolist(), cost.tolist()):
-            if c <= self.edits[p]:  # neighbouring bands see the same occurrence
-                spot = next((k for k in found if k[:2] == (r, p) and abs(k[2] - s) <= 2 * self.edits[p] + 2), (r, p, s))
-                found[spot] = min(found.get(spot, (c, s)), (c, s))
-        return [(r, p, s, c) for (r, p, _), (c, s) in found.items()]
+        found: dict[tuple[int, int], tuple[int, int]] = {}
+        for parts in (False, True):  # parts matter only where no whole piece of their item is found
+            open_ = [i for i in np.flatnonzero(self.is_part[piece] == parts).tolist() if (row[i], self.items[piece[i]]) not in found]
+            if not open_:
+                continue
+            p, low = piece[open_], part.offsets[row[open_]]
+            cost, begin = self._align(data, p, start[open_], low, part.offsets[row[open_] + 1])
+            good = cost <= self.edits[p]
+            for r, item, c, s in zip(*(x[good].tolist() for x in (row[open_], self.items[p], cost, begin - low))):
+                found[r, item] = min(found.get((r, item), (c, s)), (c, s))
+        return found
 
     def _align(self, data: np.ndarray, piece: np.ndarray, start: np.ndarray, low: np.ndarray,
                high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -143,9 +151,10 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, edit_rate: fl
     document row and item found: doc_id, item_id, at (the first byte of the passage,
     to within the edits) and edits (of the best occurrence).  Documents without a
     passage have no row.  Letter case and the kind of white space don't
-    count.  An occurrence may have edit_rate edits per character (UTF-8 byte); of
-    items over PIECE bytes any whole piece is enough.  Items under LEAST
-    bytes and NULL texts match nothing.  A benchmark of any size is searched in
+    count.  An occurrence may have edit_rate edits per character (UTF-8 byte).  It is
+    a whole item, a whole piece of an item over PIECE bytes, or else a part of PART
+    bytes, so any copied run of PART + STEP - 1 bytes is found; at and edits are then
+    those of the best part.  Items under LEAST bytes and NULL texts match nothing.  A benchmark of any size is searched in
     passes of ITEMS_PER_PASS items, so what is sent to the executors has a bound.
     """
     if not 0 <= edit_rate < 1 / Q:
@@ -163,9 +172,7 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, edit_rate: fl
             for batch in batches:
                 best: dict[tuple[int, int], tuple[int, int]] = {}
                 for part in text_slices(pc.utf8_lower(batch.column(1))):
-                    for row, piece, at, edits in index.value.find(part):
-                        key = (part.first + row, int(index.value.items[piece]))
-                        best[key] = min(best.get(key, (edits, at)), (edits, at))
+                    best |= {(part.first + row, item): spot for (row, item), spot in index.value.find(part).items()}
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).take(pa.array([r for r, _ in best], pa.int64())), pa.array([i for _, i in best], pa.int64()),
                      pa.array([a for _, a in best.values()], pa.int64()), pa.array([e for e, _ in best.values()], pa.int64())],

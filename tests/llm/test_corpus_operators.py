@@ -258,3 +258,14 @@ def test_benchmark_passages_within_the_edit_budget(spark, odd, empty):
     assert got == {(1, 0): 0, (2, 1): 0, (3, 1): 4, (5, 2): 0, (5, 3): 0}
     assert find_benchmark_passages(odd, benchmark).count() == 0 and find_benchmark_passages(df, benchmark.limit(0)).count() == 0
     assert find_benchmark_passages(empty, benchmark).count() == 0
+
+
+def test_copied_runs_of_benchmark_items_are_found(spark):
+    rng = random.Random(8)
+    items = [(0, words(rng, 200, 5000)[:394]), (1, words(rng, 400, 5000)[:1024])]
+    runs = [(item, start, size) for item, text in items for size in (191, 335, 860) for start in range(0, len(text) - size + 1, 37)]
+    texts = [(i, f"{words(rng, 30, 5000)} {items[item][1][start: start + size]} {words(rng, 30, 5000)}")
+             for i, (item, start, size) in enumerate(runs)]
+    df = spark.createDataFrame(texts, "doc_id long, text string")
+    found = find_benchmark_passages(df, spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(i, item) for i, (item, _, _) in enumerate(runs)} and len(found) == len(runs)
