@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from aerosent.llm.textbytes import WHITE, TextSlice, text_slices
 
 Q = 8
-#: Long benchmark items are searched piece by piece; shorter ones than the least say too little.
-PIECE, LEAST = 512, 40
+#: Long benchmark items are searched piece by piece; short ones must occur exactly and between word boundaries.
+PIECE, SHORT = 512, 40
 #: Overlapping parts of items, for copies of less than a piece: a run of PART + STEP - 1 bytes holds a whole part.
 PART, STEP = 128, 64
 ITEMS_PER_PASS = 10_000
@@ -42,6 +42,13 @@ def _slot(grams: np.ndarray, size: int) -> np.ndarray:
     return (grams * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(65 - size.bit_length())
 
 
+def _between_words(text: np.ndarray, at: int) -> bool:
+    """Whether no word of a UTF-8 text runs across a position."""
+    before = text[max(0, at - 4): at].tobytes().decode("utf-8", "ignore")
+    after = text[at: at + 4].tobytes().decode("utf-8", "ignore")
+    return not (before[-1:].isalnum() and after[:1].isalnum())
+
+
 @dataclass
 class PassageIndex:
     """The q-grams of benchmark pieces and parts, with each one's budget of edits."""
@@ -60,7 +67,7 @@ class PassageIndex:
         owners, is_part, pieces = [], [], []
         for item, text in items:
             data = _FOLD[np.frombuffer(text.strip().lower().encode("utf-8", "replace"), np.uint8)]
-            if len(data) >= LEAST:
+            if len(data) >= Q:
                 whole = np.array_split(data, -(-len(data) // PIECE))
                 last = len(data) - PART
                 parts = [data[i: i + PART] for i in (*range(0, last, STEP), last)] if last > 0 else []
@@ -68,7 +75,7 @@ class PassageIndex:
                 is_part += [False] * len(whole) + [True] * len(parts)
                 pieces += whole + parts
         lengths = np.array([len(p) for p in pieces], np.int64)
-        edits = np.minimum((lengths * edit_rate).astype(np.int64), (lengths - Q) // (2 * Q))
+        edits = np.where(lengths < SHORT, 0, np.minimum((lengths * edit_rate).astype(np.int64), (lengths - Q) // (2 * Q)))
         flat = np.concatenate([_qgrams(p) for p in pieces]) if pieces else np.zeros(0, np.uint64)
         counts = lengths - Q + 1
         piece = np.repeat(np.arange(len(pieces)), counts)
@@ -106,8 +113,16 @@ class PassageIndex:
         middle = np.clip(start + lengths[piece] // 2, 0, len(data) - 1)
         row = np.searchsorted(part.offsets, middle, side="right") - 1
         found: dict[tuple[int, int], tuple[int, int]] = {}
+        short = lengths[piece] < SHORT
+        for r, p, s in zip(*(x[short].tolist() for x in (row, piece, start))):
+            text, at = data[part.offsets[r]: part.offsets[r + 1]], s - int(part.offsets[r])
+            end = at + len(self.pieces[p])
+            if at >= 0 and np.array_equal(text[at: end], self.pieces[p]) and _between_words(text, at) and _between_words(text, end):
+                key = (r, int(self.items[p]))
+                found[key] = min(found.get(key, (0, at)), (0, at))
         for parts in (False, True):  # parts matter only where no whole piece of their item is found
-            open_ = [i for i in np.flatnonzero(self.is_part[piece] == parts).tolist() if (row[i], self.items[piece[i]]) not in found]
+            open_ = [i for i in np.flatnonzero(~short & (self.is_part[piece] == parts)).tolist()
+                     if not parts or (row[i], self.items[piece[i]]) not in found]
             if not open_:
                 continue
             p, low = piece[open_], part.offsets[row[open_]]
@@ -154,7 +169,8 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, edit_rate: fl
     count.  An occurrence may have edit_rate edits per character (UTF-8 byte).  It is
     a whole item, a whole piece of an item over PIECE bytes, or else a part of PART
     bytes, so any copied run of PART + STEP - 1 bytes is found; at and edits are then
-    those of the best part.  Items under LEAST bytes and NULL texts match nothing.  A benchmark of any size is searched in
+    those of the best part.  Items under SHORT bytes must occur without
+    edits and not within a word; those under Q bytes and NULL texts match nothing.  A benchmark of any size is searched in
     passes of ITEMS_PER_PASS items, so what is sent to the executors has a bound.
     """
     if not 0 <= edit_rate < 1 / Q:

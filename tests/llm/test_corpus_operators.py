@@ -269,3 +269,10 @@ def test_copied_runs_of_benchmark_items_are_found(spark):
     df = spark.createDataFrame(texts, "doc_id long, text string")
     found = find_benchmark_passages(df, spark.createDataFrame(items, "item_id long, text string")).collect()
     assert {(r.doc_id, r.item_id) for r in found} == {(i, item) for i, (item, _, _) in enumerate(runs)} and len(found) == len(runs)
+
+
+def test_short_benchmark_items_match_exactly_between_word_boundaries(spark):
+    items = spark.createDataFrame([(0, "Who was Ada?"), (1, "über allem")], "item_id long, text string")
+    texts = ["So: who  was Ada? who was ada?", "“Über allem” stand", "über allem", "who was adam?", "darüber allem", "über allemé", "who was bda?"]
+    found = find_benchmark_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), items).collect()
+    assert {tuple(r) for r in found} == {(0, 0, 18, 0), (1, 1, 3, 0), (2, 1, 0, 0)}
