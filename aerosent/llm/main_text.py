@@ -29,50 +29,103 @@ _ATTRIBUTE = re.compile(r"""\b(class|id|role|hidden|aria-hidden|style)\b(?:\s*=\
 _INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark nobr q rp rt ruby s samp "
                     "small span strike strong sub sup time tt u var wbr img".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_FURNITURE = frozenset("nav footer aside form button menu dialog head".split())
-_FURNITURE_ROLES = frozenset("navigation banner contentinfo complementary search form dialog alert menu menubar".split())
+_FURNITURE = frozenset("nav footer aside button menu dialog head".split())
+_FURNITURE_ROLES = frozenset("navigation banner contentinfo complementary search dialog alert menu menubar".split())
+#: Elements of a form that name or fill its fields.
+_CONTROLS = frozenset("label legend datalist".split())
 #: Words of class and id names that mark furniture.
 _FURNITURE_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising sponsor sponsored promo banner nav navbar navigation menu breadcrumb "
     "breadcrumbs sidebar footer header masthead comment comments disqus respond reply replies cookie cookies consent gdpr notice "
     "popup modal overlay newsletter subscribe signup login share sharing social related recommended pagination pager widget "
     "skip toolbar".split())
+#: Those that say where a container stands or how it is built, so that it may well hold the article.
+_PLACE_NAMES = frozenset("sidebar widget header nav navbar navigation menu".split())
 #: Words that make such a name describe a layout: with-sidebar, footer-less page wrappers.
 _LAYOUT_NAMES = frozenset("has with no without wrapper container layout page".split())
 _NAME = re.compile(r"[A-Za-z][a-z]*|[A-Z]+")
 _SPACE = re.compile(r"\s+")
+#: What a tag and its attributes say of an element: not furniture; furniture unless it holds the article, by
+#: its place or by its content; furniture whatever it holds.
+_PLAIN, _PLACE, _CONTENT, _ALWAYS = range(4)
 
 
-def _is_furniture(tag: str, attributes: str, in_article: bool) -> bool:
+def _furniture_kind(tag: str, attributes: str, in_article: bool) -> int:
     if tag in _FURNITURE or tag == "header" and not in_article:
-        return True
+        return _ALWAYS
+    kind = _PLACE if tag == "form" else _PLAIN
     if not attributes or tag in ("html", "body", "article", "main"):
-        return False
+        return kind
     for name, *values in _ATTRIBUTE.findall(attributes):
         name, value = name.lower(), "".join(values)
         if name == "hidden" or name == "aria-hidden" and value.lower() == "true":
-            return True
+            return _ALWAYS
         if name == "style" and re.search(r"display\s*:\s*none", value, re.I):
-            return True
+            return _ALWAYS
         if name == "role" and value.lower() in _FURNITURE_ROLES:
-            return True
+            return _ALWAYS
+        if name == "role" and value.lower() == "form":
+            kind = max(kind, _PLACE)
         if name in ("class", "id"):
             for one in value.split():
                 words = {w.lower() for w in _NAME.findall(one)}
-                if words & _FURNITURE_NAMES and not words & _LAYOUT_NAMES and not (in_article and "header" in words):
-                    return True
-    return False
+                if "elementor" in words:  # this page builder calls every block a widget
+                    words.discard("widget")
+                found = words & _FURNITURE_NAMES
+                if found and not words & _LAYOUT_NAMES and not (in_article and "header" in words):
+                    kind = max(kind, _PLACE if found <= _PLACE_NAMES else _CONTENT)
+    return kind
+
+
+class _Boxes:
+    """Containers that are furniture unless they hold the article; box 0 is the page."""
+
+    def __init__(self) -> None:
+        self.parent, self.kind, self.marked, self.prose = [0], [_PLAIN], [False], [0]
+
+    def add(self, parent: int, kind: int) -> int:
+        self.parent.append(parent)
+        self.kind.append(kind)
+        self.marked.append(False)
+        self.prose.append(0)
+        return len(self.parent) - 1
+
+    def furniture(self) -> list[bool]:
+        """Per box, whether it is furniture.
+
+        It isn't if it holds a mark of the article, or most of the page's text
+        outside links.  Comments or notices can be longer than the article, so
+        where the page has a mark, the length of such containers says nothing.
+        """
+        parent, marked, prose = self.parent, self.marked, self.prose
+        inner = range(len(parent) - 1, 0, -1)
+        for b in inner:
+            marked[parent[b]] |= marked[b]
+        mute = [False] * len(parent)
+        for b in reversed(inner):
+            mute[b] = mute[parent[b]] or marked[0] and self.kind[b] == _CONTENT and not marked[b]
+            if mute[b]:
+                prose[b] = 0
+        for b in inner:
+            prose[parent[b]] += prose[b]
+        dull = [False] * len(parent)
+        for b in reversed(inner):
+            dull[b] = dull[parent[b]] or not marked[b] and 2 * prose[b] <= prose[0]
+        return dull
 
 
 def page_lines(page: str) -> tuple[list[str], np.ndarray, np.ndarray, np.ndarray]:
     """The page's blocks in order, whether each is furniture, the number of its outermost article (0: none), and whether it is an <h1>."""
     lines: list[str] = []
-    furniture: list[bool] = []
+    box_of: list[int] = []
     article: list[int] = []
     headline: list[bool] = []
-    open_tags: list[tuple[str, bool, int, bool]] = []
-    dull, inside, heading = False, 0, False
+    open_tags: list[tuple[str, int, int, bool]] = []
+    boxes = _Boxes()
+    box, inside, heading = 0, 0, False  # box -1 is furniture whatever it holds
     articles = 0
+    link = False
+    marks: set[str] = set()
     words: list[str] = []
 
     def end_line() -> None:
@@ -80,41 +133,58 @@ def page_lines(page: str) -> tuple[list[str], np.ndarray, np.ndarray, np.ndarray
         words.clear()
         if text:
             lines.append(text)
-            furniture.append(dull)
+            box_of.append(box)
             article.append(inside)
             headline.append(heading)
 
+    def add_text(text: str) -> None:
+        words.append(text)
+        if box >= 0 and not link:
+            boxes.prose[box] += len(text.strip())
+
     at = 0
     for m in _MARKUP.finditer(page):
         if m.start() > at:
-            words.append(page[at: m.start()])
+            add_text(page[at: m.start()])
         at = m.end()
         if not m[3]:
             continue
         tag = m[3].lower()
+        if tag == "a":
+            link = not m[2]
         if tag not in _INLINE:
             end_line()
         if m[2]:
             for i in range(len(open_tags) - 1, -1, -1):
                 if open_tags[i][0] == tag:
-                    if open_tags[i][1:] != (dull, inside, heading):
+                    if open_tags[i][1:] != (box, inside, heading):
                         end_line()
-                    dull, inside, heading = open_tags[i][1:]
+                    box, inside, heading = open_tags[i][1:]
                     del open_tags[i:]
                     break
         elif tag not in _VOID and not m[4].endswith("/"):
-            before = (dull, inside, heading)
+            before = (box, inside, heading)
+            into = box
+            if box >= 0:
+                kind = _furniture_kind(tag, m[4], inside > 0)
+                if kind == _ALWAYS or tag in _CONTROLS and any(t[0] == "form" for t in open_tags):
+                    into = -1
+                elif kind:
+                    into = boxes.add(box, kind)
             if tag in ("article", "main") and not inside:
                 articles += 1
-            now = (dull or _is_furniture(tag, m[4], inside > 0), inside or (articles if tag in ("article", "main") else 0),
-                   heading or tag == "h1")
+            if into >= 0 and tag in ("h1", "article", "main") and tag not in marks:
+                marks.add(tag)  # later ones may be teasers or comments
+                boxes.marked[into] = True
+            now = (into, inside or (articles if tag in ("article", "main") else 0), heading or tag == "h1")
             if now != before:
                 end_line()
             open_tags.append((tag, *before))
-            dull, inside, heading = now
-    words.append(page[at:])
+            box, inside, heading = now
+    add_text(page[at:])
     end_line()
-    return lines, np.array(furniture, bool), np.array(article, np.int64), np.array(headline, bool)
+    dull = np.array([*boxes.furniture(), True])  # the last one is for box -1
+    return lines, dull[np.array(box_of, np.int64)], np.array(article, np.int64), np.array(headline, bool)
 
 
 def extract_main_text(page: str | None) -> str:

@@ -197,6 +197,23 @@ def test_main_text_keeps_short_parts_between_furniture():
     assert extract_main_text(f"<p>Before</p><h1>Head</h1>{share}<article><p>{'Long part. ' * 30}</p>{related}<p>The end.</p></article><p>After</p>") == want
 
 
+@pytest.mark.parametrize("opening, closing", [
+    ('<form method="post" id="aspnetForm"><label>Find</label><input><button>Go</button>', "</form>"),
+    ('<div class="content sidebar-right">', "</div>"),
+    ('<div class="elementor-widget">', "</div>"),
+    ('<div class="widget">', "</div>"),
+])
+def test_main_text_inside_a_form_or_a_named_container(opening, closing):
+    comments = f"<div class='comments'><p>{'I disagree. ' * 40}</p></div><div class='sidebar'><p>About us</p></div>"
+    text = "A part of it. " * 9
+    for body in (f"<h1>Head</h1><p>{text}</p>", f"<article><h2>Head</h2><p>{text}</p></article>"):
+        want = f"Head {text.strip()}"
+        assert extract_main_text(f"<body>{opening}{body}{closing}{comments}</body>") == want
+        assert extract_main_text(f"<body>{opening}{body}{comments}{closing}</body>") == want
+    assert extract_main_text(f"<h1>Head</h1>{opening}<p>{text}</p>{closing}{comments}") == want
+    assert extract_main_text(f"{opening}<p>{text}</p>{closing}<div class='sidebar'><p>About us</p></div>") == text.strip()
+
+
 def brute_components(texts, n, threshold):
     sets = {}
     for i, t in texts.items():
