@@ -21,13 +21,15 @@ from pyspark.sql import functions as F
 #: Comments, declarations, raw-text elements as a whole, then single tags.
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<[!?][^>]*>"
-    r"|<(script|style|noscript|template|svg|math|textarea|select|iframe|object|canvas|title)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>"
+    r"|<(script|style|noscript|template|svg|annotation-xml|annotation|textarea|select|iframe|object|canvas|title)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>"
     r".*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S | re.I)
 _ATTRIBUTE = re.compile(r"""\b(class|id|role|hidden|aria-hidden|style)\b(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""", re.I)
 #: Elements that stay within a line.
 _INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark nobr q rp rt ruby s samp "
-                    "small span strike strong sub sup time tt u var wbr img".split())
+                    "small span strike strong sub sup time tt u var wbr img "
+                    "math maction menclose merror mfenced mfrac mi mmultiscripts mn mo mover mpadded mphantom mprescripts mroot mrow "
+                    "ms mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover none semantics".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _FURNITURE = frozenset("nav footer aside button menu dialog head".split())
 _FURNITURE_ROLES = frozenset("navigation banner contentinfo complementary search dialog alert menu menubar".split())

@@ -214,6 +214,11 @@ def test_main_text_inside_a_form_or_a_named_container(opening, closing):
     assert extract_main_text(f"{opening}<p>{text}</p>{closing}<div class='sidebar'><p>About us</p></div>") == text.strip()
 
 
+def test_main_text_keeps_formulas_in_their_sentence():
+    formula = "<math><semantics><mrow><mi>a</mi><mo>+</mo><mn>1</mn></mrow><annotation encoding='TeX'>a+1</annotation></semantics></math>"
+    assert extract_main_text(f"<p>Let {formula} be even.</p><p>Then</p>") == "Let a+1 be even. Then"
+
+
 def brute_components(texts, n, threshold):
     sets = {}
     for i, t in texts.items():
