@@ -89,7 +89,7 @@ def assign_shards(docs: DataFrame, tree: list[Shard], rows_per_block: int = 50_0
             .groupBy("doc_id", "size", "text_crc32").agg(F.count("*").alias("_copies"))
             .withColumn("shard", shard_of(F.col("doc_id"), tree))
             .withColumn("grown_shard", shard_of(F.col("doc_id"), grow(tree)))
-            .withColumn("_block", F.pmod(F.xxhash64("doc_id", F.lit("block")), F.lit(blocks))))
+            .withColumn("_block", F.pmod(F.xxhash64("doc_id", "text_crc32", F.lit("block")), F.lit(blocks))))
     before = Window.partitionBy("shard").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     starts = (rows.groupBy("shard", "_block").agg(F.sum("_copies").alias("_n"))
               .select("shard", "_block", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start")))

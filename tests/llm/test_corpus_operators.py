@@ -80,6 +80,13 @@ def test_shards_move_only_into_the_new_one(spark, odd, empty):
     assert assign_shards(odd, balanced_tree(3)).count() == odd.count() and assign_shards(empty, balanced_tree(3)).count() == 0
 
 
+def test_rows_that_share_an_id_are_numbered_in_several_blocks(spark):
+    docs = spark.range(2000).select(F.lit(None).cast("long").alias("doc_id"), F.col("id").cast("string").alias("text"))
+    rows = assign_shards(docs, balanced_tree(2), 100).orderBy("slot").toPandas()
+    assert rows["slot"].tolist() == list(range(2000)) and rows["shard"].nunique() == 1
+    assert (rows["text_crc32"].diff() < 0).sum() == 10  # each of the 11 blocks is in order of its own
+
+
 def test_a_weight_moves_rows_only_between_the_subtrees_it_changes(spark):
     tree = balanced_tree(8)
     heavier = [Shard(s.shard, s.region, s.rack, 2.0 if s.shard == 0 else 1.0) for s in tree]
