@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from aerosent.llm.decontamination import find_benchmark_passages
 from aerosent.llm.language import detect_language, fit_language
+from aerosent.llm.lexical_search import search_documents
+from aerosent.llm.license_scan import scan_licenses
 from aerosent.llm.main_text import main_text
 from aerosent.llm.mixing import mix_sources
 from aerosent.llm.near_duplicates import near_duplicates
@@ -90,3 +92,14 @@ def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document that contains a benchmark passage, with the passage and where it is."""
     return find_benchmark_passages(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licences that every document names or quotes."""
+    return (scan_licenses(read_table(spark, tables_dir, "documents"))
+            .select("doc_id", "n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score"))
+
+
+def benchmark_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return search_documents(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"), k=10)

@@ -19,6 +19,9 @@ _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 #: Separators of words: space, tab, line feed, vertical tab, form feed, carriage return.
 WHITE = np.zeros(256, dtype=bool)
 WHITE[[0x20, *range(0x09, 0x0E)]] = True
+#: Separators of terms: every ASCII character but letters and digits.
+PUNCTUATION = np.zeros(256, dtype=bool)
+PUNCTUATION[[b for b in range(128) if not chr(b).isalnum()]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _powers: dict[str, np.ndarray] = {}
@@ -85,6 +88,32 @@ def span_hash(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndar
     return mix((sums[ends] - sums[starts]) * _power("down", len(sums))[starts])
 
 
+def word_hashes(part: TextSlice, separators: np.ndarray = WHITE) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of a slice's words in order, and how many each row has.
+
+    A very long text is hashed stretch by stretch, cut between words, so memory
+    beyond the hashes stays within a few times SLICE_BYTES.
+    """
+    if len(part) > 1 or len(part.data) <= 2 * SLICE_BYTES:
+        starts, ends, count = part.words(separators)
+        return span_hash(part.prefix_hash(), starts, ends), count
+    found, at, size = [], 0, len(part.data)
+    while at < size:
+        end = min(size, at + SLICE_BYTES)
+        while end < size:
+            gap = separators[part.data[end: end + SLICE_BYTES]]
+            if gap.any():
+                end += int(gap.argmax())
+                break
+            end = min(size, end + SLICE_BYTES)  # a word longer than a stretch stays whole
+        piece = TextSlice(0, part.data[at: end], np.array([0, end - at]))
+        starts, ends, _ = piece.words(separators)
+        found.append(span_hash(piece.prefix_hash(), starts, ends))
+        at = end
+    hashes = np.concatenate(found)
+    return hashes, np.array([len(hashes)])
+
+
 def text_slices(texts: pa.Array | pa.ChunkedArray, max_bytes: int = SLICE_BYTES) -> Iterator[TextSlice]:
     """Split a text column into slices of about max_bytes; a longer text is a slice of its own."""
     if isinstance(texts, pa.ChunkedArray):
