@@ -14,9 +14,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
-from aerosent.llm.textbytes import TextSlice, text_slices
+from aerosent.llm.textbytes import TextSlice, stretches, text_slices
 
 BUCKETS = 1 << 16
 UNKNOWN = "und"
@@ -67,10 +66,13 @@ class LanguageModel:
 
     def predict(self, part: TextSlice) -> tuple[list[str], np.ndarray]:
         """Best language and its posterior probability; `und` and 0 without letters."""
-        rows, starts, letters = ngram_rows(part)
         if not self.languages:
             return [UNKNOWN] * len(part), np.zeros(len(part))
-        total = sum(np.add.reduceat(self.weights[row], starts, axis=0, dtype=np.float64) for row in rows)
+        total, letters = np.zeros((len(part), len(self.languages))), np.zeros(len(part), bool)
+        for piece in stretches(part):
+            rows, starts, some = ngram_rows(piece)
+            total += sum(np.add.reduceat(self.weights[row], starts, axis=0, dtype=np.float64) for row in rows)
+            letters |= some
         best = total.argmax(axis=1)
         share = 1 / np.exp(np.maximum(total - total.max(axis=1, keepdims=True), -700)).sum(axis=1)
         return ([self.languages[b] if ok else UNKNOWN for b, ok in zip(best, letters)], np.where(letters, share, 0.0))
@@ -79,19 +81,19 @@ class LanguageModel:
 def fit_language(docs: DataFrame, docs_per_language: int = 1000, smoothing: float = 0.5) -> LanguageModel:
     """Learn from documents with text and lang.
 
-    At most docs_per_language documents of each language count, chosen by a hash
-    of their id; the n-grams are counted on the executors.
+    About docs_per_language documents of each language count (all, if there are
+    fewer): those whose id has a hash below that share of its range, so no task
+    gathers a language.  The n-grams are counted on the executors.
     """
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    sample = (docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull() & F.col("doc_id").isNotNull())
-              .select("lang", "doc_id").withColumn("_n", F.row_number().over(order))
-              .where(F.col("_n") <= docs_per_language).select("lang", "doc_id").distinct())
+    known = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull() & F.col("doc_id").isNotNull())
+    share = known.groupBy("lang").agg((docs_per_language / F.count("*")).alias("_share"))
+    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) / (1 << 40)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[str, np.ndarray] = {}
         for batch in batches:
             names = np.array(batch.column(0).to_pylist(), dtype=object)
-            for part in text_slices(batch.column(1)):
+            for part in (piece for part in text_slices(batch.column(1)) for piece in stretches(part)):
                 rows, starts, _ = ngram_rows(part)
                 text = np.repeat(np.arange(len(part)), np.diff(np.append(starts, len(rows[0]))))
                 own = names[part.first: part.first + len(part)]
@@ -106,7 +108,7 @@ def fit_language(docs: DataFrame, docs_per_language: int = 1000, smoothing: floa
                 [pa.array([name] * len(at), pa.string()), pa.array(at.astype(np.int32)), pa.array(total[at])],
                 ["lang", "bucket", "n"])
 
-    counts = (docs.select("lang", "doc_id", "text").join(F.broadcast(sample), ["lang", "doc_id"]).select("lang", "text")
+    counts = (known.select("lang", "doc_id", "text").join(share, "lang").where(draw < F.col("_share")).select("lang", "text")
               .mapInArrow(count, "lang string, bucket int, n long")
               .groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toArrow().to_pandas())
     languages = sorted(counts["lang"].unique())
@@ -121,18 +123,19 @@ def fit_language(docs: DataFrame, docs_per_language: int = 1000, smoothing: floa
 def detect_language(docs: DataFrame, model: LanguageModel, keep: list[str] | None = None) -> DataFrame:
     """Columns keep of docs (doc_id by default; NULLs stay) with lang_pred and score.
 
-    A NULL text, or one without a letter, is `und` with score 0.
+    A NULL text, or one without a letter, is `und` with score 0.  Only the texts
+    leave the JVM; other columns don't pass through Python.
     """
-    keep = keep or ["doc_id"]
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in text_slices(batch.column(0)):
-                names, score = shared.value.predict(part)
-                rest = [batch.column(i + 1).slice(part.first, len(part)) for i in range(len(keep))]
-                yield pa.RecordBatch.from_arrays([*rest, pa.array(names, pa.string()), pa.array(score)], out.names)
-
-    source = docs.select(F.col("text"), *[F.col(c).alias(f"k{i}") for i, c in enumerate(keep)])
-    out = source.drop("text").withColumns({"lang_pred": F.lit(""), "score": F.lit(0.0)}).schema
-    return source.mapInArrow(run, out).toDF(*keep, "lang_pred", "score")
+    def predict(texts: pa.Array) -> pa.Array:
+        found = [shared.value.predict(part) for part in text_slices(texts)]
+        names = pa.array([name for names, _ in found for name in names], pa.string())
+        return pa.StructArray.from_arrays([names, pa.array(np.concatenate([score for _, score in found] or [[]]), pa.float64())],
+                                          ["lang_pred", "score"])
+
+    # marked as nondeterministic, it runs once a row even where a filter uses the result
+    found = F.arrow_udf(predict, "lang_pred string, score double").asNondeterministic()
+    columns = [F.col(c).alias(f"k{i}") for i, c in enumerate(keep or ["doc_id"])]
+    return (docs.select(*columns, found("text").alias("found")).select(*(f"k{i}" for i in range(len(columns))), "found.*")
+            .toDF(*(keep or ["doc_id"]), "lang_pred", "score"))

@@ -88,16 +88,12 @@ def span_hash(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndar
     return mix((sums[ends] - sums[starts]) * _power("down", len(sums))[starts])
 
 
-def word_hashes(part: TextSlice, separators: np.ndarray = WHITE) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of a slice's words in order, and how many each row has.
-
-    A very long text is hashed stretch by stretch, cut between words, so memory
-    beyond the hashes stays within a few times SLICE_BYTES.
-    """
+def stretches(part: TextSlice, separators: np.ndarray = WHITE) -> Iterator[TextSlice]:
+    """The slice as it is, or a very long text in stretches of about SLICE_BYTES, cut before a separator."""
     if len(part) > 1 or len(part.data) <= 2 * SLICE_BYTES:
-        starts, ends, count = part.words(separators)
-        return span_hash(part.prefix_hash(), starts, ends), count
-    found, at, size = [], 0, len(part.data)
+        yield part
+        return
+    at, size = 0, len(part.data)
     while at < size:
         end = min(size, at + SLICE_BYTES)
         while end < size:
@@ -106,12 +102,18 @@ def word_hashes(part: TextSlice, separators: np.ndarray = WHITE) -> tuple[np.nda
                 end += int(gap.argmax())
                 break
             end = min(size, end + SLICE_BYTES)  # a word longer than a stretch stays whole
-        piece = TextSlice(0, part.data[at: end], np.array([0, end - at]))
-        starts, ends, _ = piece.words(separators)
-        found.append(span_hash(piece.prefix_hash(), starts, ends))
+        yield TextSlice(part.first, part.data[at: end], np.array([0, end - at]))
         at = end
-    hashes = np.concatenate(found)
-    return hashes, np.array([len(hashes)])
+
+
+def word_hashes(part: TextSlice, separators: np.ndarray = WHITE) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of a slice's words in order, and how many each row has."""
+    found, counts = [], 0
+    for piece in stretches(part, separators):
+        starts, ends, count = piece.words(separators)
+        found.append(span_hash(piece.prefix_hash(), starts, ends))
+        counts = counts + count
+    return np.concatenate(found), counts
 
 
 def text_slices(texts: pa.Array | pa.ChunkedArray, max_bytes: int = SLICE_BYTES) -> Iterator[TextSlice]:

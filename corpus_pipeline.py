@@ -24,16 +24,14 @@ SHARDS = 8
 
 def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents in no language (no text, or not one letter) and fill in a missing lang."""
-    named = {f"_{i}": c for i, c in enumerate(docs.columns)}
-    source = docs.select(*(F.col(c).alias(n) for n, c in named.items()), "text")
     model = fit_language(docs)
-    found = detect_language(source, model, list(named))
+    found = detect_language(docs.select(F.struct(*docs.columns).alias("_document"), "text"), model, ["_document"])
     if model.languages:
         found = found.where(F.col("lang_pred") != UNKNOWN)
     else:  # nothing to learn from: only texts without a letter are in no language for certain
-        found = found.withColumn("lang_pred", F.lit(None).cast("string"))
-        found = found.where(F.col(f"_{docs.columns.index('text')}").rlike(r"\p{L}"))
-    return found.select(*((F.coalesce(n, "lang_pred") if c == "lang" else F.col(n)).alias(c) for n, c in named.items()))
+        found = found.withColumn("lang_pred", F.lit(None).cast("string")).where(F.col("_document.text").rlike(r"\p{L}"))
+    return found.select(*(F.coalesce(f"_document.{c}", "lang_pred").alias(c) if c == "lang" else F.col("_document")[c].alias(c)
+                          for c in docs.columns))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
