@@ -21,15 +21,32 @@ from pyspark.sql import functions as F
 from aerosent.llm.textbytes import WHITE, TextSlice, text_slices
 
 Q = 8
-#: Long benchmark items are searched piece by piece; short ones must occur exactly and between word boundaries.
-PIECE, SHORT = 512, 40
-#: Overlapping parts of items, for copies of less than a piece: a run of PART + STEP - 1 bytes holds a whole part.
+#: Items are searched in overlapping parts: any copied run of PART + STEP - 1 bytes holds a whole part.
 PART, STEP = 128, 64
 ITEMS_PER_PASS = 10_000
+#: Places of shared q-grams that are counted at once.
+HITS = 1 << 22
 _FOLD = np.arange(256, dtype=np.uint8)
 _FOLD[WHITE] = 32
 
 
+def fold(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Texts with each run of white space as one space and longer runs of any byte as three of it.
+
+    Such runs say little, but would share their q-grams with each other in every
+    place.  Also returns where each text now starts, and where each byte was.
+    """
+    data = _FOLD[data]
+    same = np.diff(data, prepend=0) == 0
+    same[offsets[:-1][offsets[:-1] < len(data)]] = False
+    fourth = same.copy()
+    fourth[1:] &= same[:-1]
+    fourth[2:] &= same[:-2]
+    fourth[:2] = False
+    kept = np.flatnonzero(~(fourth | same & (data == 32)))
+    return data[kept], np.searchsorted(kept, offsets), kept
+
+
 def _qgrams(data: np.ndarray) -> np.ndarray:
     """The Q bytes at each position as one number."""
     if len(data) < Q:
@@ -51,102 +68,124 @@ def _between_words(text: np.ndarray, at: int) -> bool:
 
 @dataclass
 class PassageIndex:
-    """The q-grams of benchmark pieces and parts, with each one's budget of edits."""
+    """The q-grams of benchmark parts, with each one's budget of edits, and the items too short for a q-gram."""
 
     items: np.ndarray
-    is_part: np.ndarray
-    pieces: list[np.ndarray]
+    whole: np.ndarray
+    parts: list[np.ndarray]
     edits: np.ndarray
     grams: np.ndarray
     starts: np.ndarray
     postings: np.ndarray
     table: np.ndarray
+    tiny: dict[int, dict[int, list[int]]]
 
     @classmethod
     def build(cls, items: list[tuple[int, str]], edit_rate: float) -> PassageIndex:
-        owners, is_part, pieces = [], [], []
+        owners, whole, parts, tiny = [], [], [], {}
         for item, text in items:
-            data = _FOLD[np.frombuffer(text.strip().lower().encode("utf-8", "replace"), np.uint8)]
+            raw = np.frombuffer(text.strip().lower().encode("utf-8", "replace"), np.uint8)
+            data = fold(raw, np.array([0, len(raw)]))[0]
             if len(data) >= Q:
-                whole = np.array_split(data, -(-len(data) // PIECE))
-                last = len(data) - PART
-                parts = [data[i: i + PART] for i in (*range(0, last, STEP), last)] if last > 0 else []
-                owners += [item] * (len(whole) + len(parts))
-                is_part += [False] * len(whole) + [True] * len(parts)
-                pieces += whole + parts
-        lengths = np.array([len(p) for p in pieces], np.int64)
-        edits = np.where(lengths < SHORT, 0, np.minimum((lengths * edit_rate).astype(np.int64), (lengths - Q) // (2 * Q)))
-        flat = np.concatenate([_qgrams(p) for p in pieces]) if pieces else np.zeros(0, np.uint64)
+                last = max(0, len(data) - PART)
+                own = [data[i: i + PART] for i in (*range(0, last, STEP), last)]
+                owners += [item] * len(own)
+                whole += [len(own) == 1] * len(own)
+                parts += own
+            elif len(data):
+                tiny.setdefault(len(data), {}).setdefault(int.from_bytes(data.tobytes(), "little"), []).append(item)
+        lengths = np.array([len(p) for p in parts], np.int64)
+        edits = np.minimum((lengths * edit_rate).astype(np.int64), (lengths - Q) // (2 * Q))
+        flat = np.concatenate([_qgrams(p) for p in parts]) if parts else np.zeros(0, np.uint64)
         counts = lengths - Q + 1
-        piece = np.repeat(np.arange(len(pieces)), counts)
+        part = np.repeat(np.arange(len(parts)), counts)
         place = np.arange(len(flat)) - np.repeat(np.cumsum(counts) - counts, counts)
         order = np.argsort(flat, kind="stable")
         grams, starts = np.unique(flat[order], return_index=True)
         table = np.zeros(1 << max(16, (16 * len(grams)).bit_length()), bool)
         table[_slot(grams, len(table))] = True
-        return cls(np.array(owners, np.int64), np.array(is_part, bool), pieces, edits, grams, np.append(starts, len(flat)),
-                   np.stack([piece, place], axis=1).astype(np.int32)[order], table)
+        return cls(np.array(owners, np.int64), np.array(whole, bool), parts, edits, grams, np.append(starts, len(flat)),
+                   np.stack([part, place], axis=1).astype(np.int32)[order], table, tiny)
 
-    def find(self, part: TextSlice) -> dict[tuple[int, int], tuple[int, int]]:
+    def find(self, texts: TextSlice) -> dict[tuple[int, int], tuple[int, int]]:
         """Edits and position (bytes) of the best passage for each row of a slice and item found in it."""
-        data = _FOLD[part.data]
+        data, offsets, kept = fold(texts.data, texts.offsets)
+        found: dict[tuple[int, int], tuple[int, int]] = {}
+
+        def add(row: int, item: int, cost: int, at: int) -> None:
+            spot = (cost, int(kept[at] - texts.offsets[row]))
+            found[row, item] = min(found.get((row, item), spot), spot)
+
+        def row_of(at: np.ndarray) -> np.ndarray:
+            return np.searchsorted(offsets, at, side="right") - 1
+
+        def apart(row: int, at: int, end: int) -> bool:
+            text, low = data[offsets[row]: offsets[row + 1]], offsets[row]
+            return _between_words(text, at - low) and _between_words(text, end - low)
+
         grams = _qgrams(data)
+        if self.tiny:
+            padded = _qgrams(np.append(data, np.zeros(Q - 1, np.uint8)))
+            for size, items in self.tiny.items():
+                value = padded & np.uint64((1 << 8 * size) - 1)
+                for at in np.flatnonzero(np.isin(value, np.array(list(items), np.uint64))).tolist():
+                    row = int(row_of(at))
+                    if at + size <= offsets[row + 1] and apart(row, at, at + size):
+                        for item in items[int(value[at])]:
+                            add(row, item, 0, at)
         at = np.flatnonzero(self.table[_slot(grams, len(self.table))])
         if not len(at) or not len(self.grams):
-            return {}
+            return found
         g = np.minimum(np.searchsorted(self.grams, grams[at]), len(self.grams) - 1)
         real = self.grams[g] == grams[at]
-        at, g = at[real], g[real]
-        count = self.starts[g + 1] - self.starts[g]
-        hit = np.repeat(self.starts[g], count) + np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
-        piece, place = self.postings[hit].T.astype(np.int64)
-        at = np.repeat(at, count)
-        # diagonals are counted from the slice's start, so texts can't share one by more than their edges
-        width = self.edits[piece] + 1
-        band = (at - place + PIECE) // width
-        key = (piece << 40) + band
-        keys, n = np.unique(np.concatenate([key, key - 1]), return_counts=True)  # band b joins b and b + 1
-        piece, band = keys >> 40, keys & ((1 << 40) - 1)
-        lengths = np.array([len(p) for p in self.pieces])
-        enough = n >= lengths[piece] - Q + 1 - Q * self.edits[piece]
-        piece, start = piece[enough], band[enough] * (self.edits[piece[enough]] + 1) - PIECE
-        middle = np.clip(start + lengths[piece] // 2, 0, len(data) - 1)
-        row = np.searchsorted(part.offsets, middle, side="right") - 1
-        found: dict[tuple[int, int], tuple[int, int]] = {}
-        short = lengths[piece] < SHORT
-        for r, p, s in zip(*(x[short].tolist() for x in (row, piece, start))):
-            text, at = data[part.offsets[r]: part.offsets[r + 1]], s - int(part.offsets[r])
-            end = at + len(self.pieces[p])
-            if at >= 0 and np.array_equal(text[at: end], self.pieces[p]) and _between_words(text, at) and _between_words(text, end):
-                key = (r, int(self.items[p]))
-                found[key] = min(found.get(key, (0, at)), (0, at))
-        for parts in (False, True):  # parts matter only where no whole piece of their item is found
-            open_ = [i for i in np.flatnonzero(~short & (self.is_part[piece] == parts)).tolist()
-                     if not parts or (row[i], self.items[piece[i]]) not in found]
-            if not open_:
-                continue
-            p, low = piece[open_], part.offsets[row[open_]]
-            cost, begin = self._align(data, p, start[open_], low, part.offsets[row[open_] + 1])
-            good = cost <= self.edits[p]
-            for r, item, c, s in zip(*(x[good].tolist() for x in (row[open_], self.items[p], cost, begin - low))):
-                found[r, item] = min(found.get((r, item), (c, s)), (c, s))
+        part, band, n = self._bands(at[real], g[real])
+        lengths = np.array([len(p) for p in self.parts])
+        enough = n >= lengths[part] - Q + 1 - Q * self.edits[part]
+        part, start = part[enough], band[enough] * (self.edits[part[enough]] + 1) - PART
+        row = row_of(np.clip(start + lengths[part] // 2, 0, len(data) - 1))
+        exact = self.edits[part] == 0
+        for r, p, s in zip(*(x[exact].tolist() for x in (row, part, start))):
+            end = s + len(self.parts[p])
+            if offsets[r] <= s and end <= offsets[r + 1] and np.array_equal(data[s: end], self.parts[p]) and (
+                    not self.whole[p] or apart(r, s, end)):
+                add(r, int(self.items[p]), 0, s)
+        part, start, row = part[~exact], start[~exact], row[~exact]
+        if len(part):
+            cost, begin = self._align(data, part, start, offsets[row], offsets[row + 1])
+            good = cost <= self.edits[part]
+            for r, item, c, s in zip(*(x[good].tolist() for x in (row, self.items[part], cost, begin))):
+                add(r, item, c, s)
         return found
 
-    def _align(self, data: np.ndarray, piece: np.ndarray, start: np.ndarray, low: np.ndarray,
+    def _bands(self, at: np.ndarray, gram: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Parts, bands of diagonals and how many q-grams they share there, for q-grams of the index at positions of a text."""
+        lots, total = [], np.cumsum(self.starts[gram + 1] - self.starts[gram])
+        for lot in np.split(np.arange(len(at)), np.flatnonzero(np.diff(total // HITS)) + 1):
+            count = self.starts[gram[lot] + 1] - self.starts[gram[lot]]
+            hit = np.repeat(self.starts[gram[lot]], count) + np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+            part, place = self.postings[hit].T.astype(np.int64)
+            # diagonals are counted from the slice's start, so texts can't share one by more than their edges
+            key = (part << 40) + (np.repeat(at[lot], count) - place + PART) // (self.edits[part] + 1)
+            lots.append(np.unique(np.concatenate([key, key - 1]), return_counts=True))  # band b joins b and b + 1
+        keys, back = np.unique(np.concatenate([k for k, _ in lots]), return_inverse=True)
+        n = np.bincount(back, np.concatenate([n for _, n in lots]), len(keys))
+        return keys >> 40, keys & ((1 << 40) - 1), n
+
+    def _align(self, data: np.ndarray, part: np.ndarray, start: np.ndarray, low: np.ndarray,
                high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Least edits that turn each piece into a part of the text near a band, for all bands at once."""
-        e = self.edits[piece]
-        lengths = np.array([len(self.pieces[p]) for p in piece])
+        """Least edits that turn each part into a stretch of the text near a band, for all bands at once."""
+        e = self.edits[part]
+        lengths = np.array([len(self.parts[p]) for p in part])
         reach = int(4 * e.max()) + 4
-        rows = np.zeros((len(piece), lengths.max()), np.uint8)
-        for i, p in enumerate(piece):
-            rows[i, : lengths[i]] = self.pieces[p]
+        rows = np.zeros((len(part), lengths.max()), np.uint8)
+        for i, p in enumerate(part):
+            rows[i, : lengths[i]] = self.parts[p]
         base = start - e - 1
         k = np.arange(reach)
         inside = lambda at: (at >= low[:, None]) & (at <= high[:, None])
         far = 1 << 20
-        cost = np.where(inside(base[:, None] + k), 0, far)  # the part may begin anywhere in the band
-        final = np.full(len(piece), far)
+        cost = np.where(inside(base[:, None] + k), 0, far)  # the stretch may begin anywhere in the band
+        final = np.full(len(part), far)
         for i in range(rows.shape[1]):
             at = base[:, None] + k + i
             letter = data[np.clip(at, 0, len(data) - 1)]
@@ -160,18 +199,19 @@ class PassageIndex:
 
 
 def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, edit_rate: float = 0.05) -> DataFrame:
-    """Benchmark items that documents contain, whole or in pieces.
+    """Benchmark items that documents contain, whole or in part.
 
     docs has doc_id and text, benchmark has item_id and text.  Returns one row per
     document row and item found: doc_id, item_id, at (the first byte of the passage,
     to within the edits) and edits (of the best occurrence).  Documents without a
-    passage have no row.  Letter case and the kind of white space don't
-    count.  An occurrence may have edit_rate edits per character (UTF-8 byte).  It is
-    a whole item, a whole piece of an item over PIECE bytes, or else a part of PART
-    bytes, so any copied run of PART + STEP - 1 bytes is found; at and edits are then
-    those of the best part.  Items under SHORT bytes must occur without
-    edits and not within a word; those under Q bytes and NULL texts match nothing.  A benchmark of any size is searched in
-    passes of ITEMS_PER_PASS items, so what is sent to the executors has a bound.
+    passage have no row; NULL and blank items match nothing.  Letter case doesn't
+    count, nor do the kind and length of white space.
+
+    An item is found where PART bytes of it (all, if it is shorter) occur with at
+    most edit_rate edits a byte, so any copied run of PART + STEP - 1 bytes is found.
+    An item too short for an edit must stand between words.  A benchmark of any
+    size is searched in passes of ITEMS_PER_PASS items, so what is sent to the
+    executors has a bound.
     """
     if not 0 <= edit_rate < 1 / Q:
         raise ValueError(f"edit_rate must be at least 0 and below {1 / Q}")

@@ -1,35 +1,41 @@
 """Main text of web pages by the distribution of text over lines.
 
-Markup is stripped so that every block of a page becomes one line; a line from
-page furniture (menus, footers, adverts, forms, comments, ...) has no length.
-The article begins where the length first surges from nothing and ends where it
-dives to nothing for good; all lines with a length between these points are
-its text, however short they are and whatever furniture stands between them.
+Markup is stripped so that every block becomes a line, with empty lines where
+containers open and close.  Text lengths are summed over sliding windows of
+lines; links and page furniture (menus, footers, adverts, forms, comments, ...)
+have no length.  The article begins where the sums first surge and ends where
+they dive for good; between these points all text that isn't furniture stays,
+however short a line is and whatever stands between.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Comments, declarations, raw-text elements as a whole, then single tags.
-_MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<[!?][^>]*>"
-    r"|<(script|style|noscript|template|svg|annotation-xml|annotation|textarea|select|iframe|object|canvas|title)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>"
-    r".*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S | re.I)
+#: Lines in a window to either side of its middle, and the text length that makes a surge (less on pages with little text).
+REACH, SURGE = 2, 120
+_OPENS = re.compile(r"<(?:!--|!\[CDATA\[|[!?]|(/?)([a-zA-Z][^\s/>]*))")
+#: Elements whose content isn't text of the page.
+_RAW = frozenset("script style noscript template svg annotation-xml annotation textarea select iframe object canvas title".split())
+_CLOSES = {tag: re.compile(f"</{tag}\\s*>", re.I) for tag in _RAW}
+_QUOTE_OR_END = re.compile("[>\"']")
 _ATTRIBUTE = re.compile(r"""\b(class|id|role|hidden|aria-hidden|style)\b(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""", re.I)
 #: Elements that stay within a line.
 _INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark nobr q rp rt ruby s samp "
                     "small span strike strong sub sup time tt u var wbr img "
                     "math maction menclose merror mfenced mfrac mi mmultiscripts mn mo mover mpadded mphantom mprescripts mroot mrow "
                     "ms mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover none semantics".split())
+#: Elements that hold a line of text; other blocks are containers, whose edges leave an empty line.
+_LINE = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd tr td th pre blockquote figcaption caption br".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _FURNITURE = frozenset("nav footer aside button menu dialog head".split())
 _FURNITURE_ROLES = frozenset("navigation banner contentinfo complementary search dialog alert menu menubar".split())
@@ -116,60 +122,105 @@ class _Boxes:
         return dull
 
 
-def page_lines(page: str) -> tuple[list[str], np.ndarray, np.ndarray, np.ndarray]:
-    """The page's blocks in order, whether each is furniture, the number of its outermost article (0: none), and whether it is an <h1>."""
-    lines: list[str] = []
-    box_of: list[int] = []
-    article: list[int] = []
-    headline: list[bool] = []
+def page_tags(page: str) -> Iterator[tuple[int, int, bool, str, str]]:
+    """Markup in order: where it starts and ends, whether it is an end tag, its lower-case name and its attributes.
+
+    Comments, declarations and raw elements have no name.  The page is read once,
+    however broken its markup is: an unclosed quote is an ordinary character.
+    """
+    at, size = 0, len(page)
+    last = {q: page.rfind(q) for q in ">\"'"}
+    while m := _OPENS.search(page, at):
+        start, at = m.span()
+        tag = (m[2] or "").lower()
+        if not tag:
+            close = {"<!--": "-->", "<![CDATA[": "]]>"}.get(m[0], ">")
+            end = page.find(close, at)
+            at = size if end < 0 else end + len(close)
+            yield start, at, False, "", ""
+            continue
+        end = at
+        while True:
+            if end > last[">"]:
+                return  # no tag is closed from here on
+            end = _QUOTE_OR_END.search(page, end).end()
+            quote = page[end - 1]
+            if quote == ">":
+                break
+            if end <= last[quote]:
+                end = page.index(quote, end) + 1
+        attributes, at = page[at: end - 1], end
+        if tag in _RAW and not m[1]:
+            close = _CLOSES[tag].search(page, at)
+            at, tag = close.end() if close else size, ""
+        yield start, at, bool(m[1]), tag, attributes
+
+
+@dataclass
+class PageLines:
+    """The lines of a page, empty ones included: text, length outside links, whether furniture, number of the outermost article (0: none), whether an <h1>."""
+
+    text: list[str]
+    prose: np.ndarray
+    furniture: np.ndarray
+    article: np.ndarray
+    headline: np.ndarray
+
+
+def page_lines(page: str) -> PageLines:
+    """Cut a page into its blocks."""
+    lines: list[tuple[str, int, int, int, bool]] = []
     open_tags: list[tuple[str, int, int, bool]] = []
+    opened: Counter[str] = Counter()
     boxes = _Boxes()
     box, inside, heading = 0, 0, False  # box -1 is furniture whatever it holds
-    articles = 0
+    articles = prose = 0
     link = False
     marks: set[str] = set()
     words: list[str] = []
 
     def end_line() -> None:
-        text = _SPACE.sub(" ", html.unescape("".join(words))).strip()
+        nonlocal prose
+        lines.append((_SPACE.sub(" ", html.unescape("".join(words))).strip(), prose, box, inside, heading))
         words.clear()
-        if text:
-            lines.append(text)
-            box_of.append(box)
-            article.append(inside)
-            headline.append(heading)
+        prose = 0
 
     def add_text(text: str) -> None:
+        nonlocal prose
         words.append(text)
         if box >= 0 and not link:
-            boxes.prose[box] += len(text.strip())
+            size = len(text.strip())
+            prose += size
+            boxes.prose[box] += size
 
     at = 0
-    for m in _MARKUP.finditer(page):
-        if m.start() > at:
-            add_text(page[at: m.start()])
-        at = m.end()
-        if not m[3]:
+    for start, end, closing, tag, attributes in page_tags(page):
+        if start > at:
+            add_text(page[at: start])
+        at = end
+        if not tag:
             continue
-        tag = m[3].lower()
         if tag == "a":
-            link = not m[2]
-        if tag not in _INLINE:
+            link = not closing
+        edge = tag not in _INLINE and tag not in _LINE
+        if words and tag not in _INLINE or edge and (closing or tag in _VOID):
             end_line()
-        if m[2]:
-            for i in range(len(open_tags) - 1, -1, -1):
-                if open_tags[i][0] == tag:
-                    if open_tags[i][1:] != (box, inside, heading):
+            edge = False
+        if closing:
+            while opened[tag]:
+                name, *before = open_tags.pop()
+                opened[name] -= 1
+                if name == tag:
+                    if before != [box, inside, heading] and words:
                         end_line()
-                    box, inside, heading = open_tags[i][1:]
-                    del open_tags[i:]
+                    box, inside, heading = before
                     break
-        elif tag not in _VOID and not m[4].endswith("/"):
+        elif tag not in _VOID and not attributes.endswith("/"):
             before = (box, inside, heading)
             into = box
             if box >= 0:
-                kind = _furniture_kind(tag, m[4], inside > 0)
-                if kind == _ALWAYS or tag in _CONTROLS and any(t[0] == "form" for t in open_tags):
+                kind = _furniture_kind(tag, attributes, inside > 0)
+                if kind == _ALWAYS or tag in _CONTROLS and opened["form"]:
                     into = -1
                 elif kind:
                     into = boxes.add(box, kind)
@@ -179,33 +230,42 @@ def page_lines(page: str) -> tuple[list[str], np.ndarray, np.ndarray, np.ndarray
                 marks.add(tag)  # later ones may be teasers or comments
                 boxes.marked[into] = True
             now = (into, inside or (articles if tag in ("article", "main") else 0), heading or tag == "h1")
-            if now != before:
+            if now != before and words:
                 end_line()
             open_tags.append((tag, *before))
+            opened[tag] += 1
             box, inside, heading = now
+        if edge:  # the empty line before a container belongs to it
+            end_line()
     add_text(page[at:])
     end_line()
     dull = np.array([*boxes.furniture(), True])  # the last one is for box -1
-    return lines, dull[np.array(box_of, np.int64)], np.array(article, np.int64), np.array(headline, bool)
+    text, prose_, box_of, article, headline = zip(*lines)
+    return PageLines(list(text), np.array(prose_, np.int64), dull[np.array(box_of, np.int64)], np.array(article, np.int64),
+                     np.array(headline, bool))
 
 
 def extract_main_text(page: str | None) -> str:
     """The article's text, its blocks joined by one space; empty if there is none.
 
-    Everything but furniture counts.  Only if one <article> or <main> holds most
-    of that text, what precedes or follows all articles and the <h1> is left out.
+    Where one <article> or <main> holds most of the page's text, its lines and
+    those of the <h1> make a surge however short they are, and others make none.
     """
     if not page:
         return ""
-    lines, furniture, article, headline = page_lines(page)
-    length = np.where(furniture, 0, [len(x) for x in lines])
-    if not length.any():
+    lines = page_lines(page)
+    kept = np.flatnonzero(~lines.furniture)  # what stands around furniture is next to each other
+    if not len(kept):
         return ""
-    marked = length > 0
+    text, prose, article, headline = [lines.text[i] for i in kept], lines.prose[kept], lines.article[kept], lines.headline[kept]
+    length = np.array([len(x) for x in text])
     if 2 * np.bincount(article, length)[1:].max(initial=0) > length.sum():
-        marked &= (article > 0) | headline
-    surge, *_, dive = np.flatnonzero(np.diff(marked, prepend=False, append=False))
-    return " ".join(lines[i] for i in range(surge, dive) if length[i])
+        prose = np.where((length > 0) & ((article > 0) | headline), SURGE, 0)
+    elif not prose.any():
+        prose = length  # a page of links only
+    sums = np.convolve(prose, np.ones(2 * REACH + 1, np.int64))[REACH: -REACH]
+    dense = np.flatnonzero((prose > 0) & ((sums >= min(SURGE, sums.max() / 2)) | headline))
+    return " ".join(filter(None, text[dense[0]: dense[-1] + 1])) if len(dense) else ""
 
 
 def main_text(pages: DataFrame, keep: tuple[str, ...] = ("page_id", "url")) -> DataFrame:

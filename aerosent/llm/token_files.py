@@ -113,7 +113,16 @@ def shared_encoder(tokenizer_json: str, dtype: np.dtype) -> TextEncoder:
     return TextEncoder(tokenizer_json, dtype)
 
 
+def arrow_path(path: str) -> str:
+    """A path that Spark writes to as Arrow names it: s3a:// and s3n:// are s3://, and dbfs:/ is mounted at /dbfs/."""
+    scheme, colon, rest = path.partition(":")
+    if colon and scheme.lower() in ("s3a", "s3n"):
+        return f"s3:{rest}"
+    return f"/dbfs/{rest.lstrip('/')}" if colon and scheme.lower() == "dbfs" else path
+
+
 def _open(path: str) -> tuple[pyarrow.fs.FileSystem, str]:
+    path = arrow_path(path)
     return pyarrow.fs.FileSystem.from_uri(path) if "://" in path or path.startswith("file:") else (
         pyarrow.fs.LocalFileSystem(), path)
 
@@ -189,7 +198,7 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str | None =
     """Encode docs into files below folder; returns the index of the documents in them.
 
     folder must be shared by all executors; by default it is a new one below
-    spark.checkpoint.dir.  The index has the key, part (files in ascending order
+    spark.checkpoint.dir.  It lies in a store that Arrow can write to (see arrow_path).  The index has the key, part (files in ascending order
     of the key), file, at (position in the file) and n_tokens (with the end id).
     A NULL text is an empty one: its end id alone.  NULL keys come first; rows
     that share a key follow each other.  A task that runs again writes a file of

@@ -2,6 +2,7 @@
 
 import os
 import random
+import time
 import zlib
 from collections import Counter
 
@@ -17,7 +18,7 @@ from aerosent.llm.mixing import mix_sources
 from aerosent.llm.near_duplicates import drop_near_duplicates, near_duplicates
 from aerosent.llm.sharding import Shard, assign_shards, balanced_tree, grow, shard_of
 from aerosent.llm.token_counts import count_tokens
-from aerosent.llm.token_files import SequenceReader, read_token_spans, write_token_files
+from aerosent.llm.token_files import SequenceReader, arrow_path, read_token_spans, write_token_files
 from aerosent.llm.toxicity import fit_toxicity, score_toxicity
 from aerosent.llm.vector_search import search_vectors
 
@@ -130,6 +131,20 @@ def test_vector_search_equals_brute_force(spark):
     assert len(got) == 40 and search_vectors(df.limit(0)).count() == 0
 
 
+def test_vectors_that_share_an_id_all_take_part(spark):
+    rows = [(50, [1.0, 0.0], 1), (50, [2.0, 0.0], 1), (7, [3.0, 0.0], 1), (7, [3.0, 0.0], 1), (None, [9.0, 9.0], 1)]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<float>, row int")
+    got = sorted((r["score"], r["vec_id"], r["query_id"]) for r in search_vectors(df, k=5, every=50, scale=1).collect())
+    assert got == [(2, 50, 50)] * 2 + [(3, 7, 50)] * 2 + [(6, 7, 50)] * 2
+
+
+@pytest.mark.parametrize("path, expected", [
+    ("s3a://bucket/a/b", "s3://bucket/a/b"), ("s3n://bucket/a", "s3://bucket/a"), ("dbfs:/work/a", "/dbfs/work/a"),
+    ("gs://bucket/a", "gs://bucket/a"), ("file:/tmp/a", "file:/tmp/a"), ("/tmp/a", "/tmp/a")])
+def test_paths_for_arrow(path, expected):
+    assert arrow_path(path) == expected
+
+
 def test_token_files_round_trip(spark, odd, empty):
     from tokenizers import Tokenizer
 
@@ -200,7 +215,7 @@ def test_main_text_keeps_short_parts_between_furniture():
     body = f"<h1>Head</h1>{share}<p>{'Long part. ' * 30}</p>{related}<p>The end.</p>"
     want = f"Head {'Long part. ' * 30}The end."
     assert extract_main_text(f"<div>{body}</div>") == want
-    assert extract_main_text(f"<div>{body}</div><article>Teaser</article>") == f"{want} Teaser"
+    assert extract_main_text(f"<div>{body}</div><article>Teaser</article>") == want
     assert extract_main_text(f"<p>Before</p><h1>Head</h1>{share}<article><p>{'Long part. ' * 30}</p>{related}<p>The end.</p></article><p>After</p>") == want
 
 
@@ -221,6 +236,27 @@ def test_main_text_inside_a_form_or_a_named_container(opening, closing):
     assert extract_main_text(f"{opening}<p>{text}</p>{closing}<div class='sidebar'><p>About us</p></div>") == text.strip()
 
 
+def test_main_text_leaves_out_unnamed_menus_and_imprints():
+    text = "A part of the article that is about as long as they are. " * 3
+    menu = "<div class='top'><ul><li><a href='/'>Home</a></li><li><a href='/n'>News</a></li><li><a href='/s'>Sports</a></li></ul></div>"
+    imprint = "<div class='bottom'><p>© Example Media, 5 Some Street</p><p>All rights reserved</p></div>"
+    body = f"<h2>Head</h2><p>{text}</p><p>No.</p><section><p>{text}</p></section><p>Yes.</p>"
+    assert extract_main_text(f"<body>{menu}<div>{body}</div>{imprint}</body>") == f"Head {text}No. {text}Yes."
+
+
+@pytest.mark.parametrize("part", ["<a href='x>", "</b>", "<div>", "<!", "<b></i>", "<script>", "<p title=\"x>y ", "<x "])
+def test_broken_markup_takes_time_in_proportion(part):
+    start = time.process_time()
+    extract_main_text(part * 100_000)
+    assert time.process_time() - start < 2
+
+
+def test_main_text_of_a_very_long_page_and_of_repeated_ones(spark):
+    page = f"<article>{'<p>One paragraph.</p>' * 50_000}</article>"
+    rows = main_text(spark.createDataFrame([(1, "u", page)] * 3, "page_id long, url string, html string")).collect()
+    assert [(r.page_id, r.n_chars) for r in rows] == [(1, 50_000 * 15 - 1)] * 3
+
+
 def test_main_text_keeps_formulas_in_their_sentence():
     formula = "<math><semantics><mrow><mi>a</mi><mo>+</mo><mn>1</mn></mrow><annotation encoding='TeX'>a+1</annotation></semantics></math>"
     assert extract_main_text(f"<p>Let {formula} be even.</p><p>Then</p>") == "Let a+1 be even. Then"
@@ -284,7 +320,8 @@ def test_benchmark_passages_within_the_edit_budget(spark, odd, empty):
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     df = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
     got = {(r.doc_id, r.item_id): r.edits for r in find_benchmark_passages(df, benchmark).collect()}
-    assert got == {(1, 0): 0, (2, 1): 0, (3, 1): 4, (5, 2): 0, (5, 3): 0}
+    # the edits are those of the best 128 bytes of an item
+    assert got == {(1, 0): 0, (2, 1): 0, (3, 1): 3, (5, 2): 0, (5, 3): 0, (8, 9): 0}
     assert find_benchmark_passages(odd, benchmark).count() == 0 and find_benchmark_passages(df, benchmark.limit(0)).count() == 0
     assert find_benchmark_passages(empty, benchmark).count() == 0
 
@@ -304,4 +341,13 @@ def test_short_benchmark_items_match_exactly_between_word_boundaries(spark):
     items = spark.createDataFrame([(0, "Who was Ada?"), (1, "über allem")], "item_id long, text string")
     texts = ["So: who  was Ada? who was ada?", "“Über allem” stand", "über allem", "who was adam?", "darüber allem", "über allemé", "who was bda?"]
     found = find_benchmark_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), items).collect()
-    assert {tuple(r) for r in found} == {(0, 0, 18, 0), (1, 1, 3, 0), (2, 1, 0, 0)}
+    assert {tuple(r) for r in found} == {(0, 0, 4, 0), (1, 1, 3, 0), (2, 1, 0, 0)}
+
+
+def test_runs_of_spaces_and_items_of_three_bytes(spark):
+    code = [(i, "\n".join(f"{' ' * 12}value_{i}_{k} = call_{k * i}({k})" for k in range(6))) for i in range(160)] + [(500, "a+b"), (501, " ")]
+    texts = [" " * 1_000_000, "-" * 500_000, "x = a+b", "x = a+bc", code[7][1].replace(" " * 12, "\t"), "é" * 3]
+    found = find_benchmark_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"),
+                                    spark.createDataFrame(code, "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.item_id, r.edits) for r in found if r.edits == 0) == [(2, 500, 0), (4, 7, 0)]
+    assert {r.doc_id for r in found} == {2, 4}
