@@ -9,14 +9,17 @@ restart neither loses nor doubles rows.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from aerosent.operators.messages import COMMENT_COLUMNS, decode_messages, message_rejects
+from aerosent.operators.messages import COMMENT_COLUMNS, COMMENT_SCHEMA, decode_messages, message_rejects
 from aerosent.streaming.dedupe import first_per_key, write_new_keys
-from aerosent.streaming.sinks import batch_folder
+from aerosent.streaming.sinks import batch_folder, committed
+
+#: The part of the comments table that holds what was stored before the stream.
+STORED = -1
 
 
 def quarantine_messages(messages: DataFrame, rejects_path: str, checkpoint: str, trigger: dict | None = None,
@@ -26,25 +29,30 @@ def quarantine_messages(messages: DataFrame, rejects_path: str, checkpoint: str,
         .option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})).start()
 
 
+def store_comments(comments: DataFrame, comments_path: str) -> None:
+    """Write comments that exist before the stream starts as the first part of the comments table."""
+    comments.select(*COMMENT_COLUMNS).write.parquet(batch_folder(comments_path, STORED))
+
+
 def ingest_comments(messages: DataFrame, comments_path: str, rejects_path: str, checkpoint: str,
                     trigger: dict | None = None, order: Sequence[str] = ("msg_offset",),
-                    stored: DataFrame | None = None) -> tuple[StreamingQuery, StreamingQuery]:
+                    forget_after: str | None = None, write: Callable[[DataFrame, int], None] | None = None,
+                    ) -> tuple[StreamingQuery, StreamingQuery]:
     """Start the typed-comments query and the rejects query over one message stream.
 
     ``order`` names the columns that order the messages; a topic of several
-    partitions needs ``sources.topics.TOPIC_ORDER``.  New comments land below
-    ``comments_path``, one Parquet folder per batch.  With ``stored``, the rows
-    of an existing comments table, ids that it holds are left out: the first
-    write of an id wins, and the table is ``stored`` plus that folder.
+    partitions needs ``sources.topics.TOPIC_ORDER``.  ``comments_path`` is the
+    comments table; each batch adds a part to it.  Ids that ``store_comments``
+    put there before are read once, with the first batch, and count as seen:
+    the first write of an id wins.  With ``forget_after`` an id may come again
+    that long after its first message, which bounds the state.  ``write``
+    sends the rows elsewhere, e.g. a ``DatabaseTable``.
     """
-    trig = trigger or {"availableNow": True}
-    typed = first_per_key(decode_messages(messages, keep=tuple(order)), "id", order).select(*COMMENT_COLUMNS)
-
-    def insert(batch: DataFrame, batch_id: int) -> None:
-        batch.join(stored.select("id"), "id", "left_anti").write.mode("overwrite") \
-            .parquet(batch_folder(comments_path, batch_id))
-
-    q_rows = write_new_keys(typed, comments_path, f"{checkpoint.rstrip('/')}/comments", trig,
-                            None if stored is None else insert)
+    spark, trig = messages.sparkSession, trigger or {"availableNow": True}
+    stored = None
+    if committed(spark, batch_folder(comments_path, STORED)):
+        stored = spark.readStream.schema(COMMENT_SCHEMA).parquet(batch_folder(comments_path, STORED))
+    typed = first_per_key(decode_messages(messages, keep=tuple(order)), "id", order, stored, forget_after)
+    q_rows = write_new_keys(typed.select(*COMMENT_COLUMNS), comments_path, f"{checkpoint.rstrip('/')}/comments", trig, write)
     q_bad = quarantine_messages(messages, rejects_path, f"{checkpoint.rstrip('/')}/rejects", trig, order)
     return q_rows, q_bad

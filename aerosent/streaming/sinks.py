@@ -17,7 +17,7 @@ replaces its own output instead of adding a second copy.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,7 +40,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
-def _committed(spark: SparkSession, folder: str) -> bool:
+def committed(spark: SparkSession, folder: str) -> bool:
     return _exists(spark, f"{folder}/_SUCCESS")
 
 
@@ -51,7 +51,7 @@ def _numbered_folders(spark: SparkSession, path: str, prefix: str, after: int =
     hpath, fs = _fs(spark, path)
     names = [st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory()]
     found = sorted(int(n.split("=", 1)[1]) for n in names if n.startswith(prefix + "="))
-    return [n for n in found if n > after and _committed(spark, f"{path.rstrip('/')}/{prefix}={n}")]
+    return [n for n in found if n > after and committed(spark, f"{path.rstrip('/')}/{prefix}={n}")]
 
 
 class VersionedTable:
@@ -120,7 +120,7 @@ class SnapshotTable:
 
         That is nearly always the batch just before, so it is tried without a listing.
         """
-        if batch_id and _committed(spark, batch_folder(self.path, batch_id - 1)):
+        if batch_id and committed(spark, batch_folder(self.path, batch_id - 1)):
             return spark.read.parquet(batch_folder(self.path, batch_id - 1))
         done = [b for b in _numbered_folders(spark, self.path, BATCH_COL)
                 if batch_id is None or b < batch_id]
@@ -130,3 +130,33 @@ class SnapshotTable:
 
     def current(self, spark: SparkSession) -> DataFrame | None:
         return self.latest_before(spark, None)
+
+
+class DatabaseTable:
+    """Insert rows into a database table once per key, through a staging table.
+
+    A batch replaces the staging rows, then one transaction inserts those whose
+    key the table lacks and records the batch as finished, so a replayed batch
+    changes nothing.  ``execute(statements)`` runs SQL statements in one
+    transaction on a connection of the caller's.  The statements are plain SQL
+    as PostgreSQL takes it.
+    """
+
+    def __init__(self, url: str, table: str, key: str, execute: Callable[[list[str]], None], properties: dict | None = None):
+        self.url, self.table, self.key, self.execute = url, table, key, execute
+        self.properties = dict(properties or {})
+
+    def statements(self, columns: Sequence[str], batch_id: int) -> list[str]:
+        """The transaction that moves a staged batch into the table."""
+        names = ", ".join(columns)
+        done = f"SELECT 1 FROM {self.table}_batches WHERE batch_id = {int(batch_id)}"
+        return [
+            f"CREATE TABLE IF NOT EXISTS {self.table}_batches (batch_id BIGINT PRIMARY KEY)",
+            f"INSERT INTO {self.table} ({names}) SELECT {names} FROM {self.table}_staging "
+            f"WHERE NOT EXISTS ({done}) ON CONFLICT ({self.key}) DO NOTHING",
+            f"INSERT INTO {self.table}_batches (batch_id) VALUES ({int(batch_id)}) ON CONFLICT (batch_id) DO NOTHING",
+        ]
+
+    def write_batch(self, df: DataFrame, batch_id: int) -> None:
+        df.write.mode("overwrite").jdbc(self.url, f"{self.table}_staging", properties=self.properties)
+        self.execute(self.statements(df.columns, batch_id))

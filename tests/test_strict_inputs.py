@@ -17,8 +17,8 @@ from aerosent.sources.csv import append_archive, parse_archive_blocks, read_arch
 from aerosent.sources.sinks import last_id
 from aerosent.sources.topics import TOPIC_ORDER, topic_options
 from aerosent.streaming.dedupe import first_per_key, write_new_keys
-from aerosent.streaming.ingest import ingest_comments
-from aerosent.streaming.sinks import SnapshotTable, VersionedTable
+from aerosent.streaming.ingest import ingest_comments, store_comments
+from aerosent.streaming.sinks import DatabaseTable, SnapshotTable, VersionedTable
 
 
 def T(*a):
@@ -185,10 +185,33 @@ def test_a_partitioned_topic_fills_a_table_once(spark, scratch):
     stored = spark.createDataFrame([(1, None, "A", "stored", "neutral")], COMMENTS)
     waves = [[(0, 5, T(2025, 1, 1, 2), message(2, "later")), (1, 0, T(2025, 1, 1, 1), message(2, "first")), (1, 1, T(2025, 1, 1), "ping")],
              [(0, 6, T(2025, 1, 1, 3), message(1, "clash")), (2, 0, T(2025, 1, 1, 3), message(2, "again"))]]
+    store_comments(stored, f"{scratch}/table")
     for wave in waves:
         spark.createDataFrame(wave, schema).write.mode("append").parquet(f"{scratch}/in")
         stream = spark.readStream.schema(schema).parquet(f"{scratch}/in")
-        for query in ingest_comments(stream, f"{scratch}/new", f"{scratch}/bad", f"{scratch}/ck", order=TOPIC_ORDER, stored=stored):
+        for query in ingest_comments(stream, f"{scratch}/table", f"{scratch}/bad", f"{scratch}/ck", order=TOPIC_ORDER):
             query.awaitTermination()
-    assert [(r.id, r.text) for r in spark.read.parquet(f"{scratch}/new").collect()] == [(2, "first")]
+    assert [(r.id, r.text) for r in spark.read.parquet(f"{scratch}/table").orderBy("id").collect()] == [(1, "stored"), (2, "first")]
     assert [(r.partition, r.msg_offset, r.value) for r in spark.read.parquet(f"{scratch}/bad").collect()] == [(1, 1, "ping")]
+
+
+def test_the_state_of_first_sightings_holds_keys_only_and_can_forget_them(spark, scratch):
+    schema = "k string, n bigint, text string"
+    spark.createDataFrame([("a", 2, "x" * 50), ("a", 1, "y"), (None, 5, "z"), (None, 4, "first")], schema).write.parquet(f"{scratch}/in")
+    for name, forget in (("all", None), ("some", "1 day")):
+        stream = spark.readStream.schema(schema).parquet(f"{scratch}/in")
+        query = write_new_keys(first_per_key(stream, "k", ["n"], forget_after=forget), f"{scratch}/{name}", f"{scratch}/ck-{name}")
+        query.awaitTermination()
+        state = spark.read.format("statestore").load(f"{scratch}/ck-{name}")
+        assert state.schema["key"].dataType.names == ["k"] and "text" not in state.schema["value"].dataType.simpleString()
+        assert sorted((r.n, r.text) for r in spark.read.parquet(f"{scratch}/{name}").collect()) == [(1, "y"), (4, "first")]
+
+
+def test_database_batches_insert_each_key_once():
+    sent = []
+    table = DatabaseTable("jdbc:x", "comments", "id", sent.extend)
+    create, insert, done = table.statements(["id", "text"], 7)
+    assert create.startswith("CREATE TABLE IF NOT EXISTS comments_batches")
+    assert insert == ("INSERT INTO comments (id, text) SELECT id, text FROM comments_staging WHERE NOT EXISTS "
+                      "(SELECT 1 FROM comments_batches WHERE batch_id = 7) ON CONFLICT (id) DO NOTHING")
+    assert done.startswith("INSERT INTO comments_batches (batch_id) VALUES (7)")
