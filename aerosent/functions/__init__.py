@@ -5,7 +5,7 @@ from aerosent.functions.labels import (LABELS, UNKNOWN, capitalize_first, displa
                                        is_label, label_from_logits, or_unknown,
                                        sentiment_weight)
 from aerosent.functions.text import (WHITESPACE_CLASS, clean_text, strip_whitespace,
-                                     tokenize, vocabulary_key)
+                                     tokenize, vocabulary_key, word_key)
 from aerosent.functions.time import (check_seconds, clock_label, epoch_seconds,
                                      format_epoch, format_second, parse_second_text,
                                      time_bucket)
@@ -14,5 +14,5 @@ __all__ = [
     "LABELS", "UNKNOWN", "WHITESPACE_CLASS", "capitalize_first", "check_seconds",
     "clean_text", "clock_label", "display_label", "epoch_seconds", "format_epoch",
     "format_second", "is_label", "label_from_logits", "or_unknown", "parse_json_value", "parse_second_text",
-    "sentiment_weight", "strip_whitespace", "time_bucket", "tokenize", "vocabulary_key",
+    "sentiment_weight", "strip_whitespace", "time_bucket", "tokenize", "vocabulary_key", "word_key",
 ]

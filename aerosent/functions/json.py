@@ -10,8 +10,11 @@ def parse_json_value(c) -> Column:
     """The one JSON value that a text holds, or NULL if it holds anything else.
 
     Spark's parser stops after the first value, so ``{} trailing`` would pass.
-    As the first of two elements of an array, the text must be a whole value.
+    It is therefore read as the first element of an array whose second one is
+    the text's own hash, with which no text can close that array itself.
     """
     text = F.col(c) if isinstance(c, str) else c
-    pair = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]"))), "$", "array<variant>")
-    return F.when(F.size(pair) == 2, pair[0])
+    own = F.xxhash64(text)
+    pair = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), own.cast("string"), F.lit("]"))),
+                             "$", "array<variant>")
+    return F.when((F.size(pair) == 2) & (F.try_variant_get(pair[1], "$", "bigint") == own), pair[0])

@@ -32,9 +32,13 @@ def time_bucket(ts, seconds: int) -> Column:
 
 
 def format_epoch(seconds_col) -> Column:
-    """Epoch seconds (a double) as ``yyyy-MM-dd HH:mm:ss`` in UTC, fraction dropped."""
-    whole = F.floor(_col(seconds_col))
-    return F.date_format(F.timestamp_seconds(whole), SECOND_FORMAT)
+    """Epoch seconds (a double) as ``yyyy-MM-dd HH:mm:ss`` in UTC, fraction dropped.
+
+    Times outside the years 1 to 9999, which that form can't hold, give NULL.
+    """
+    seconds = _col(seconds_col)
+    return F.when(seconds.between(-62_135_596_800, 253_402_300_799.999),
+                  F.date_format(F.timestamp_seconds(F.floor(seconds)), SECOND_FORMAT))
 
 
 def format_second(ts) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from aerosent.functions import clock_label, epoch_seconds, is_label, tokenize, vocabulary_key
+from aerosent.functions import clock_label, epoch_seconds, is_label, tokenize, word_key
 from aerosent.operators.history import sentiment_counts, with_score
 from aerosent.operators.scans import assign_ids, running_aggregates
 from aerosent.operators.trends import filter_comments
@@ -103,7 +103,7 @@ def lateness_quantiles(comments: DataFrame, quantiles=(0.5, 0.9, 0.99, 0.999),
 def complaint_words(comments: DataFrame, n: int = 20) -> DataFrame:
     """Per airline, the ``n`` most frequent words that are typical of its negative comments.
 
-    A word (lower case, punctuation around it removed) counts once per comment,
+    A word (punctuation around it removed, lower case) counts once per comment,
     and is typical if it is more than twice as common among the airline's
     negative comments as among its neutral and positive ones.
     """
@@ -112,7 +112,7 @@ def complaint_words(comments: DataFrame, n: int = 20) -> DataFrame:
                            & F.col("sentiment").isin("negative", "neutral", "positive")) \
         .select("airline", "text", is_label("sentiment", "negative").alias("_neg"))
     sizes = rows.groupBy("airline").agg(F.count_if("_neg").alias("_n"), F.count_if(~F.col("_neg")).alias("_m"))
-    words = F.array_distinct(F.transform(tokenize("text"), vocabulary_key))
+    words = F.array_distinct(F.transform(tokenize("text"), word_key))
     counts = rows.select("airline", "_neg", F.explode(words).alias("word")).filter("word <> ''") \
         .groupBy("airline", "word").agg(F.count_if("_neg").alias("negative_comments"),
                                         F.count_if(~F.col("_neg")).alias("other_comments"))

@@ -67,6 +67,22 @@ def new_comments(table: DataFrame, decoded: DataFrame, order_col: str = "msg_off
     return first_per_id(decoded, order_col).join(table.select("id"), "id", "left_anti").select(*COMMENT_COLUMNS)
 
 
+def missing_comments(table: DataFrame, archived: DataFrame) -> DataFrame:
+    """Archived comments that the table doesn't hold, each once: file_name, id and the other comment columns.
+
+    Archive ids restart in each file, so two comments are the same if their
+    time (to the second), airline and text are equal; NULL equals ''.  Of
+    repeats, the one with the least (file_name, id) is taken.
+    """
+    def same(df: DataFrame) -> DataFrame:
+        return df.withColumns({"_time": F.date_trunc("second", "event_time"), "_airline": F.coalesce("airline", F.lit("")),
+                               "_text": F.coalesce("text", F.lit(""))})
+
+    key = ["_time", "_airline", "_text"]
+    first = same(archived).groupBy(*key).agg(F.min(F.struct("file_name", *COMMENT_COLUMNS)).alias("_c"))
+    return first.join(same(table.filter(F.col("event_time").isNotNull())).select(*key), key, "left_anti").select("_c.*")
+
+
 def encode_messages(comments: DataFrame) -> DataFrame:
     """(id, value): the JSON message of each comment, keys in order, NULLs written as null.
 

@@ -9,6 +9,8 @@ before counting.
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta, timezone
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +19,10 @@ from aerosent.functions import (check_seconds, clock_label, display_label, or_un
 from aerosent.operators.joins import densify, newest_series
 
 
+#: A search for the newest buckets that would go back further reads the whole history.
+LONGEST_SEARCH = timedelta(days=50 * 365)
+
+
 def require_airline(airline: str | None) -> str:
     if airline is None or airline == "":
         raise ValueError("an airline is required")
@@ -67,6 +73,28 @@ def bucket_scores(comments: DataFrame, interval_sec: int = 5, airline_col=None)
         .agg(F.avg(sentiment_weight("sentiment")).alias("avg_score"))
 
 
+def newest_rows(comments: DataFrame, seconds: int = 5, n: int = 20, now: datetime | None = None) -> DataFrame:
+    """The comments of a recent time range that holds the ``n`` newest non-empty buckets, late ones included.
+
+    Only the end of the history is read: the search looks back from ``now`` (the
+    present, in UTC) over a range that grows 32-fold until it holds ``n``
+    buckets, and file statistics keep Spark from reading older rows.  Where
+    the whole history has fewer buckets, all comments are returned.
+    """
+    check_seconds(seconds)
+    if n < 0:
+        raise ValueError("n must not be negative")
+    now = now or datetime.now(timezone.utc)
+    reach = timedelta(seconds=2 * seconds * n)
+    while reach < LONGEST_SEARCH:
+        recent = comments.filter(F.col("event_time") >= F.lit(now - reach))
+        # one bucket more than asked for, as the range may cut the oldest one
+        if len(latest_buckets(bucketed(recent, seconds), n + 1).take(n + 1)) > n:
+            return recent
+        reach *= 32
+    return comments
+
+
 def latest_buckets(bucketed_rows: DataFrame, n: int = 20) -> DataFrame:
     """The ``n`` newest distinct buckets holding any row (gaps skipped).
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aerosent.operators import history as history_ops
-from aerosent.operators.messages import encode_messages
+from aerosent.operators.messages import COMMENT_COLUMNS, encode_messages, missing_comments
 from aerosent.operators.scans import assign_ids
 from aerosent.session import ensure_utc, work_dir
 from aerosent.sources import csv as csv_io
@@ -98,3 +98,18 @@ def build_history_tables(spark: SparkSession, tables_dir: str, target=None,
     write_table(total_sentiments, targets["total_sentiments"], mode)
     write_table(total_reasons, targets["total_negativereasons"], mode)
     return read_table_target(spark, targets["data_airline"])
+
+
+def restore_comments(comments_path: str, archived: DataFrame) -> DataFrame:
+    """Append the archived comments that never reached the comments table at ``comments_path``; returns the table.
+
+    The new rows' ids follow the largest one stored.  Running it again adds nothing.
+    """
+    spark = archived.sparkSession
+    missing = missing_comments(spark.read.parquet(comments_path), archived)
+    staged = work_dir(spark, "missing_comments")  # numbering reads the rows several times
+    missing.withColumn("_order", F.xxhash64("file_name", "id", "event_time", "airline", "text")).write.parquet(staged)
+    new = assign_ids(spark.read.parquet(staged).drop("id"), ["_order", "file_name", "event_time", "airline", "text"], "id",
+                     start=last_id(spark, comments_path) + 1)
+    write_table(new.select(*COMMENT_COLUMNS), comments_path, "append")
+    return spark.read.parquet(comments_path)

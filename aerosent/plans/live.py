@@ -20,6 +20,11 @@ def _comments(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "stream_comments")
 
 
+def _newest(spark: SparkSession, tables_dir: str, seconds: int, n: int) -> DataFrame:
+    """The end of the history that holds the n newest buckets."""
+    return ops.newest_rows(_comments(spark, tables_dir).select("event_time", "airline", "sentiment"), seconds, n)
+
+
 def _bucket_sql(n: int, ts: str = "event_time") -> str:
     return f"to_timestamp((epoch_us({ts}) - (epoch_us({ts}) % {n * 1_000_000})) // 1000000)"
 
@@ -92,7 +97,7 @@ FROM stream_comments WHERE event_time IS NOT NULL GROUP BY 1, 2
 
 def latest_buckets(spark: SparkSession, tables_dir: str, seconds: int = 5, n: int = 20) -> DataFrame:
     """The twenty newest five-second buckets holding any comment."""
-    return ops.latest_buckets(ops.bucketed(_comments(spark, tables_dir), seconds), n)
+    return ops.latest_buckets(ops.bucketed(_newest(spark, tables_dir, seconds, n), seconds), n)
 
 
 LATEST_BUCKETS_SQL = f"""
@@ -104,7 +109,7 @@ ORDER BY time_bucket DESC LIMIT 20
 def keep_latest_buckets(spark: SparkSession, tables_dir: str, seconds: int = 5,
                         n: int = 20) -> DataFrame:
     """Per-bucket label counts restricted to the twenty newest non-empty buckets."""
-    rows = ops.bucketed(_comments(spark, tables_dir), seconds)
+    rows = ops.bucketed(_newest(spark, tables_dir, seconds, n), seconds)
     counts = rows.groupBy("time_bucket", "sentiment").agg(F.count(F.lit(1)).alias("total_count"))
     return ops.keep_latest_buckets(counts, n).select("time_bucket", "sentiment", "total_count")
 
@@ -155,7 +160,7 @@ FROM d GROUP BY sentiment
 
 def sentiment_trend(spark: SparkSession, tables_dir: str, seconds: int = 5, n: int = 20) -> DataFrame:
     """Zero-filled display-label counts for the twenty newest non-empty buckets."""
-    return ops.sentiment_trend(_comments(spark, tables_dir), seconds, n)
+    return ops.sentiment_trend(_newest(spark, tables_dir, seconds, n), seconds, n)
 
 
 SENTIMENT_TREND_SQL = f"""
@@ -207,7 +212,7 @@ LEFT JOIN c ON c.airline = b.airline AND c.time_bucket = b.time_bucket AND c.sen
 
 def score_trend(spark: SparkSession, tables_dir: str, interval_sec: int = 5, n: int = 20) -> DataFrame:
     """Filled per-airline scores for the twenty newest non-empty buckets."""
-    return ops.score_trend(_comments(spark, tables_dir), interval_sec, n)
+    return ops.score_trend(_newest(spark, tables_dir, interval_sec, n), interval_sec, n)
 
 
 SCORE_TREND_SQL = f"""

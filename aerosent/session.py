@@ -10,12 +10,14 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Comment payloads may repeat a field; the last one counts.
-SESSION_CONF = {"spark.sql.session.timeZone": "UTC", "spark.sql.variant.allowDuplicateKeys": "true"}
+# Comment payloads may repeat a field; the last one counts.  Times are written in the
+# form that has file statistics, so that a search for new comments can skip old files.
+SESSION_CONF = {"spark.sql.session.timeZone": "UTC", "spark.sql.variant.allowDuplicateKeys": "true",
+                "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
 
 def ensure_utc(spark: SparkSession) -> SparkSession:
-    """Pin the session time zone to UTC (time buckets and labels depend on it), and how JSON is read."""
+    """Pin the session time zone to UTC (time buckets and labels depend on it), and how JSON is read and times are written."""
     for name, value in SESSION_CONF.items():
         if spark.conf.get(name, None) != value:
             spark.conf.set(name, value)

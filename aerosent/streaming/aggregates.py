@@ -1,20 +1,20 @@
 """Live aggregates of the comment stream, kept current as comments arrive.
 
-Each function starts one streaming query and returns it.  The aggregation
-runs in update mode with no watermark by default, so however late a comment
-arrives it still reaches its bucket; its state then grows with the number of
-buckets (use the RocksDB state store, see ``use_rocksdb_state``).
-``bucket_counts_with_lateness`` bounds the state instead: rows later than
-``max_lateness_seconds`` may be dropped and old buckets are released.
-
-Each micro-batch's changed rows go to a ``VersionedTable``; the matching
-``current_*`` function reads the live result back, and the trend functions
-derive the dashboard views from the maintained aggregates with the same
-batch operators.
+Each function starts one streaming query and returns it.  Counts and sums add
+up, so a micro-batch only writes what its own rows contribute, and the query
+keeps no state: memory doesn't grow with the history, and a comment reaches its
+bucket however late it arrives.  The matching ``current_*`` function sums the
+contributions (an ``AdditiveTable`` compacts them now and then), and the trend
+functions derive the dashboard views with the same operators as batch jobs.
+
+``bucket_counts_with_lateness`` lets Spark keep the counts as state instead, so
+each bucket is written whole; rows later than a set lateness may be dropped.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -24,7 +24,7 @@ from aerosent.functions import (check_seconds, display_label, is_label, or_unkno
 from aerosent.operators.history import SENTIMENT_COLUMNS
 from aerosent.operators.trends import (require_airline, score_trend_from_cells,
                                        trend_from_counts)
-from aerosent.streaming.sinks import VersionedTable
+from aerosent.streaming.sinks import AdditiveTable, VersionedTable
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -34,14 +34,19 @@ def use_rocksdb_state(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
 
 
-def _start(agg: DataFrame, table: VersionedTable, checkpoint: str, trigger: dict | None,
-           name: str | None) -> StreamingQuery:
-    writer = agg.writeStream.outputMode("update").option("checkpointLocation", checkpoint) \
-        .foreachBatch(table.write_batch)
+def _start(rows: DataFrame, write: Callable[[DataFrame, int], None], checkpoint: str, trigger: dict | None,
+           name: str | None, mode: str = "append") -> StreamingQuery:
+    writer = rows.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(write)
     if name:
         writer = writer.queryName(name)
-    writer = writer.trigger(**(trigger or {"availableNow": True}))
-    return writer.start()
+    return writer.trigger(**(trigger or {"availableNow": True})).start()
+
+
+def _add_up(rows: DataFrame, keys: Sequence[str], sums: Sequence[Column], sink_path: str, checkpoint: str,
+            trigger: dict | None, name: str | None) -> StreamingQuery:
+    """Add each micro-batch's ``sums`` per key to the table at ``sink_path``."""
+    table = AdditiveTable(sink_path, keys)
+    return _start(rows, lambda batch, i: table.write_batch(batch.groupBy(*keys).agg(*sums), i), checkpoint, trigger, name)
 
 
 def _bucketed(stream: DataFrame, seconds: int) -> DataFrame:
@@ -51,6 +56,7 @@ def _bucketed(stream: DataFrame, seconds: int) -> DataFrame:
 
 
 COUNT_KEYS = ("time_bucket", "sentiment")
+ROWS = F.count(F.lit(1)).alias("total_count")
 COUNT_SCHEMA = "time_bucket timestamp, sentiment string, total_count bigint"
 
 
@@ -61,13 +67,11 @@ def bucket_counts(stream: DataFrame, sink_path: str, checkpoint: str, seconds: i
     src = stream
     if airline is not None:
         src = src.filter(F.col("airline") == F.lit(require_airline(airline)))
-    agg = _bucketed(src, seconds).groupBy("time_bucket", "sentiment") \
-        .agg(F.count(F.lit(1)).alias("total_count"))
-    return _start(agg, VersionedTable(sink_path, COUNT_KEYS), checkpoint, trigger, name)
+    return _add_up(_bucketed(src, seconds), COUNT_KEYS, [ROWS], sink_path, checkpoint, trigger, name)
 
 
 def current_bucket_counts(spark: SparkSession, sink_path: str) -> DataFrame:
-    return VersionedTable(sink_path, COUNT_KEYS).current(spark, COUNT_SCHEMA) \
+    return AdditiveTable(sink_path, COUNT_KEYS).current(spark, COUNT_SCHEMA) \
         .select("time_bucket", "sentiment", "total_count")
 
 
@@ -87,11 +91,16 @@ def bucket_counts_with_lateness(stream: DataFrame, sink_path: str, checkpoint: s
     agg = src.groupBy(F.window("event_time", f"{seconds} seconds"), "sentiment") \
         .agg(F.count(F.lit(1)).alias("total_count")) \
         .select(F.col("window.start").alias("time_bucket"), "sentiment", "total_count")
-    return _start(agg, VersionedTable(sink_path, COUNT_KEYS), checkpoint, trigger, name)
+    return _start(agg, VersionedTable(sink_path, COUNT_KEYS).write_batch, checkpoint, trigger, name, "update")
+
+
+def current_bucket_counts_with_lateness(spark: SparkSession, sink_path: str) -> DataFrame:
+    return VersionedTable(sink_path, COUNT_KEYS).current(spark, COUNT_SCHEMA) \
+        .select("time_bucket", "sentiment", "total_count")
 
 
 SCORE_KEYS = ("airline", "time_bucket")
-SCORE_SCHEMA = "airline string, time_bucket timestamp, avg_score double"
+SCORE_SCHEMA = "airline string, time_bucket timestamp, weight double, weighed bigint"
 
 
 def bucket_scores(stream: DataFrame, sink_path: str, checkpoint: str, interval_sec: int = 5,
@@ -101,14 +110,14 @@ def bucket_scores(stream: DataFrame, sink_path: str, checkpoint: str, interval_s
     src = _bucketed(stream, interval_sec)
     if airline_col is not None:
         src = src.withColumn("airline", airline_col)
-    agg = src.groupBy("airline", "time_bucket") \
-        .agg(F.avg(sentiment_weight("sentiment")).alias("avg_score"))
-    return _start(agg, VersionedTable(sink_path, SCORE_KEYS), checkpoint, trigger, name)
+    weight = sentiment_weight("sentiment")
+    sums = [F.coalesce(F.sum(weight), F.lit(0.0)).alias("weight"), F.count(weight).alias("weighed")]
+    return _add_up(src, SCORE_KEYS, sums, sink_path, checkpoint, trigger, name)
 
 
 def current_bucket_scores(spark: SparkSession, sink_path: str) -> DataFrame:
-    return VersionedTable(sink_path, SCORE_KEYS).current(spark, SCORE_SCHEMA) \
-        .select("airline", "time_bucket", "avg_score")
+    return AdditiveTable(sink_path, SCORE_KEYS).current(spark, SCORE_SCHEMA) \
+        .select("airline", "time_bucket", F.try_divide("weight", "weighed").alias("avg_score"))
 
 
 SENTIMENT_SCHEMA = "airline string, total_positive bigint, total_negative bigint, total_neutral bigint"
@@ -117,23 +126,20 @@ SENTIMENT_SCHEMA = "airline string, total_positive bigint, total_negative bigint
 def sentiment_counts(stream: DataFrame, sink_path: str, checkpoint: str,
                      trigger: dict | None = None, name: str | None = None) -> StreamingQuery:
     """Keep per-airline positive, negative and neutral counts current (rows without a time count)."""
-    agg = stream.groupBy("airline").agg(
-        *[F.count_if(is_label("sentiment", label)).alias(col)
-          for label, col in SENTIMENT_COLUMNS.items()])
-    return _start(agg, VersionedTable(sink_path, ["airline"]), checkpoint, trigger, name)
+    sums = [F.count_if(is_label("sentiment", label)).alias(col) for label, col in SENTIMENT_COLUMNS.items()]
+    return _add_up(stream, ["airline"], sums, sink_path, checkpoint, trigger, name)
 
 
 def current_sentiment_counts(spark: SparkSession, sink_path: str) -> DataFrame:
-    return VersionedTable(sink_path, ["airline"]).current(spark, SENTIMENT_SCHEMA) \
+    return AdditiveTable(sink_path, ["airline"]).current(spark, SENTIMENT_SCHEMA) \
         .select("airline", "total_positive", "total_negative", "total_neutral")
 
 
 def sentiment_trend(stream: DataFrame, sink_path: str, checkpoint: str, seconds: int = 5,
                     trigger: dict | None = None, name: str | None = None) -> StreamingQuery:
     """Keep per-(bucket, display label) counts current; read the trend with ``current_sentiment_trend``."""
-    agg = _bucketed(stream.withColumn("sentiment", display_label("sentiment")), seconds) \
-        .groupBy("time_bucket", "sentiment").agg(F.count(F.lit(1)).alias("total_count"))
-    return _start(agg, VersionedTable(sink_path, COUNT_KEYS), checkpoint, trigger, name)
+    shown = stream.withColumn("sentiment", display_label("sentiment"))
+    return bucket_counts(shown, sink_path, checkpoint, seconds, trigger=trigger, name=name)
 
 
 def current_sentiment_trend(spark: SparkSession, sink_path: str, n: int = 20) -> DataFrame:

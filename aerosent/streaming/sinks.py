@@ -11,6 +11,8 @@ replaces its own output instead of adding a second copy.
   the write cost follows the input rate, not the size of the state.
   ``compact`` writes the current table as a base (``base_upto=<n>``); readers
   then read the newest base plus the batches after it.  Nothing is deleted.
+* ``AdditiveTable`` keeps what each batch adds to counts and sums, so the
+  stream itself needs no state; the current table is the sum of all batches.
 * ``SnapshotTable`` keeps a small result (a top-k feed) whole per batch; the
   current table is the newest snapshot.
 """
@@ -90,7 +92,9 @@ class VersionedTable:
         versions = parts[0]
         for p in parts[1:]:
             versions = versions.unionByName(p)
-        values = [c for c in versions.columns if c not in self.keys and c != BATCH_COL]
+        return self._merge(versions, [c for c in versions.columns if c not in self.keys and c != BATCH_COL])
+
+    def _merge(self, versions: DataFrame, values: list[str]) -> DataFrame:
         newest = versions.groupBy(*self.keys).agg(
             F.max_by(F.struct(*values), F.col(BATCH_COL)).alias("_v"))
         return newest.select(*self.keys, *[F.col(f"_v.{c}").alias(c) for c in values])
@@ -101,11 +105,20 @@ class VersionedTable:
         if not batches:
             return None
         upto = batches[-1]
+        if committed(spark, f"{self.path}/_compacted/base_upto={upto}"):  # a replayed batch: its base stands
+            return upto
         self.current(spark).write.mode("overwrite") \
             .parquet(f"{self.path}/_compacted/base_upto={upto}")
         return upto
 
 
+class AdditiveTable(VersionedTable):
+    """Partial sums by key, one folder per micro-batch; reading adds them up."""
+
+    def _merge(self, versions: DataFrame, values: list[str]) -> DataFrame:
+        return versions.groupBy(*self.keys).agg(*[F.sum(c).alias(c) for c in values])
+
+
 class SnapshotTable:
     """A whole small result per micro-batch; read the newest snapshot."""
 
@@ -115,6 +128,10 @@ class SnapshotTable:
     def write_batch(self, df: DataFrame, batch_id: int) -> None:
         df.write.mode("overwrite").parquet(batch_folder(self.path, batch_id))
 
+    def last_batch(self, spark: SparkSession) -> int | None:
+        """The number of the newest finished snapshot."""
+        return max(_numbered_folders(spark, self.path, BATCH_COL), default=None)
+
     def latest_before(self, spark: SparkSession, batch_id: int | None) -> DataFrame | None:
         """The newest snapshot written by a batch before ``batch_id`` (all batches when None).
 

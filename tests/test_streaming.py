@@ -68,7 +68,7 @@ def test_lateness_bound_drops_only_late_rows(spark, scratch):
     _land(spark, BATCH2, COMMENTS, landing, 1)
     _land(spark, BATCH3, COMMENTS, landing, 2)
     _run(agg.bucket_counts_with_lateness(_source(spark, landing, COMMENTS), out, ck, 5, 600))
-    got = {(r.time_bucket, r.sentiment): r.total_count for r in agg.current_bucket_counts(spark, out).collect()}
+    got = {(r.time_bucket, r.sentiment): r.total_count for r in agg.current_bucket_counts_with_lateness(spark, out).collect()}
     full = {(r.time_bucket, r.sentiment): r.total_count
             for r in trends.bucket_counts(spark.createDataFrame(BATCH1 + BATCH2 + BATCH3, COMMENTS), 5).collect()}
     # Rows within 600 s of the newest earlier row must be there.
