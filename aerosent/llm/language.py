@@ -83,7 +83,8 @@ def fit_language(docs: DataFrame, docs_per_language: int = 1000, smoothing: floa
 
     About docs_per_language documents of each language count (all, if there are
     fewer): those whose id has a hash below that share of its range, so no task
-    gathers a language.  The n-grams are counted on the executors.
+    gathers a language.  The n-grams are counted on the executors.  Those get a
+    number per language, far less than the model's column for it.
     """
     known = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull() & F.col("doc_id").isNotNull())
     share = known.groupBy("lang").agg((docs_per_language / F.count("*")).alias("_share"))
@@ -108,7 +109,7 @@ def fit_language(docs: DataFrame, docs_per_language: int = 1000, smoothing: floa
                 [pa.array([name] * len(at), pa.string()), pa.array(at.astype(np.int32)), pa.array(total[at])],
                 ["lang", "bucket", "n"])
 
-    counts = (known.select("lang", "doc_id", "text").join(share, "lang").where(draw < F.col("_share")).select("lang", "text")
+    counts = (known.select("lang", "doc_id", "text").join(F.broadcast(share), "lang").where(draw < F.col("_share")).select("lang", "text")
               .mapInArrow(count, "lang string, bucket int, n long")
               .groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toArrow().to_pandas())
     languages = sorted(counts["lang"].unique())
