@@ -56,7 +56,6 @@ def _bucketed(stream: DataFrame, seconds: int) -> DataFrame:
 
 
 COUNT_KEYS = ("time_bucket", "sentiment")
-ROWS = F.count(F.lit(1)).alias("total_count")
 COUNT_SCHEMA = "time_bucket timestamp, sentiment string, total_count bigint"
 
 
@@ -67,7 +66,7 @@ def bucket_counts(stream: DataFrame, sink_path: str, checkpoint: str, seconds: i
     src = stream
     if airline is not None:
         src = src.filter(F.col("airline") == F.lit(require_airline(airline)))
-    return _add_up(_bucketed(src, seconds), COUNT_KEYS, [ROWS], sink_path, checkpoint, trigger, name)
+    return _add_up(_bucketed(src, seconds), COUNT_KEYS, [F.count(F.lit(1)).alias("total_count")], sink_path, checkpoint, trigger, name)
 
 
 def current_bucket_counts(spark: SparkSession, sink_path: str) -> DataFrame:
