@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from aerosent.operators import live as live_ops
 from aerosent.operators import trends as ops
+from aerosent.operators.incidents import sentiment_incidents
 from aerosent.session import ensure_utc, work_dir
 from aerosent.sources.tables import read_table
 
@@ -364,3 +365,22 @@ def remove_resent_comments(spark: SparkSession, tables_dir: str, target: str | N
     out = target or work_dir(spark, "comments_once")
     live_ops.drop_resent(_comments(spark, tables_dir)).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
+
+
+def find_sentiment_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When an airline's negative comments surged beyond what is usual at that hour."""
+    return sentiment_incidents(_comments(spark, tables_dir))
+
+
+FIND_SENTIMENT_INCIDENTS_SQL = """
+WITH c AS (SELECT airline, epoch_us(event_time) // 3600000000 AS h, count(*) AS n FROM stream_comments
+           WHERE sentiment = 'negative' AND airline IS NOT NULL AND event_time IS NOT NULL GROUP BY 1, 2),
+m AS (SELECT c.airline, c.h, c.n, coalesce((SELECT sum(p.n) FROM c p WHERE p.airline = c.airline
+             AND c.h - p.h IN (24, 48, 72)), 0) / 3.0 AS m FROM c),
+s AS (SELECT *, h - row_number() OVER (PARTITION BY airline ORDER BY h) AS run FROM m
+      WHERE n - m > 3 * sqrt(m + 1)
+        AND h >= 72 + (SELECT min(epoch_us(event_time) // 3600000000) FROM stream_comments))
+SELECT airline, to_timestamp(min(h) * 3600) AS start_time, to_timestamp((max(h) + 1) * 3600) AS end_time,
+       CAST(sum(n) AS BIGINT) AS negative_comments, CAST(sum(m) AS DOUBLE) AS expected_comments
+FROM s GROUP BY airline, run
+"""

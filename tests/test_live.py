@@ -25,6 +25,7 @@ CASES = [
     (jobs.assign_ids, jobs.ASSIGN_IDS_SQL),
     (jobs.lateness_profile, jobs.LATENESS_PROFILE_SQL),
     (jobs.hourly_score_trend, jobs.HOURLY_SCORE_TREND_SQL),
+    (jobs.find_sentiment_incidents, jobs.FIND_SENTIMENT_INCIDENTS_SQL),
 ]
 
 
