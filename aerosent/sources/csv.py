@@ -11,25 +11,35 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from aerosent.functions import format_second, parse_second_text
+from aerosent.sources.split_csv import csv_records, infer_types
 
 ARCHIVE_FIELDS = ("id", "event_time", "airline", "text", "sentiment")
 ARCHIVE_TEXT_SCHEMA = "id string, event_time string, airline string, text string, sentiment string"
 # The header line the crawler writes at the top of each archive file.
 ARCHIVE_HEADER = "id,sentiment,airline,text,event_time"
 
+
 def read_posts_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
     """A labelled post export: CSV with a header, quoted multi-line fields, doubled quotes.
 
-    Column types are inferred unless ``schema`` is given; give one in
-    production, since inference reads the data an extra time.  Empty fields
-    read as NULL.
+    A large file is read by many tasks (see ``sources.split_csv``).  Column types
+    are inferred from all values unless ``schema`` is given, which saves a pass
+    over the data; values that don't fit it read as NULL, as do empty fields.
     """
-    reader = spark.read.option("header", "true").option("multiLine", "true") \
-        .option("escape", '"').option("quote", '"').option("mode", "PERMISSIVE")
-    reader = reader.schema(schema) if schema else reader.option("inferSchema", "true")
-    return reader.csv(path)
+    options = {"quote": '"', "escape": '"'}
+    if schema:
+        types = {f.name: f.dataType for f in StructType.fromDDL(schema)}
+    else:
+        types = dict.fromkeys(spark.read.options(header="true", **options).csv(path).columns)
+    fields = ", ".join(f"`{c.replace('`', '``')}` string" for c in types)
+    text = csv_records(spark, path).filter(~F.col("first")).select(F.from_csv("record", fields, options).alias("_f")) \
+        .select("_f.*")
+    text = text.select(*[F.nullif(F.col(f"`{c}`"), F.lit("")).alias(c) for c in types])
+    types = types if schema else infer_types(text)
+    return text.select(*[F.col(f"`{c}`").try_cast(kind).alias(c) for c, kind in types.items()])
 
 
 def archive_rows(comments: DataFrame) -> DataFrame:
