@@ -19,24 +19,23 @@ def densify(counts: DataFrame, group_cols: Sequence[str], series_col: str, value
     series.  A present cell keeps its value, even a NULL one; NULL is a series
     like any other.
 
-    The result has a row per group and series by definition.  Each group
-    lists its scope's series (without a scope, the one list of all series, read
-    as a scalar subquery); these empty cells and the counts then meet in one
-    aggregation, so no cell is looked up in another's group.
+    The result has a row per group and series by definition.  The cells of a group
+    fold into one row, which gets an empty cell for each series that it lacks.
+    The lists of series come from the same folded rows, so Spark shuffles
+    ``counts`` once, and reads what it is made from once.
     """
     group_cols, scope = list(group_cols), list(series_scope)
-    names = F.collect_set(F.struct(F.col(series_col).alias("s"))).alias("_names")
-    groups = counts.select(*group_cols).distinct()
+    cell = F.struct(F.struct(F.col(series_col).alias("s")).alias("k"), F.col(value_col).alias("v"))
+    groups = counts.groupBy(*group_cols).agg(F.collect_list(cell).alias("_cells"))
+    names = groups.select(*scope, F.explode("_cells").alias("_c")).groupBy(*scope).agg(F.collect_set("_c.k").alias("_names"))
     if scope:
-        groups = groups.join(counts.groupBy(*scope).agg(names), scope)
+        groups = groups.join(names, scope)
     else:
-        groups = groups.withColumn("_names", counts.agg(names).scalar())
-    empty = groups.select(*group_cols, F.explode("_names").alias("_n")) \
-        .select(*group_cols, F.col("_n.s").alias(series_col), F.lit(False).alias("_held"),
-                F.lit(fill).cast(counts.schema[value_col].dataType).alias(value_col))
-    held = counts.select(*group_cols, series_col, F.lit(True).alias("_held"), value_col)
-    return empty.unionByName(held).groupBy(*group_cols, series_col) \
-        .agg(F.max_by(value_col, "_held").alias(value_col))
+        groups = groups.withColumn("_names", names.scalar())
+    value = F.lit(fill).cast(counts.schema[value_col].dataType)
+    empty = F.transform(F.array_except("_names", "_cells.k"), lambda k: F.struct(k.alias("k"), value.alias("v")))
+    return groups.select(*group_cols, F.explode(F.concat("_cells", empty)).alias("_c")) \
+        .select(*group_cols, F.col("_c.k.s").alias(series_col), F.col("_c.v").alias(value_col))
 
 
 def newest_series(counts: DataFrame, n: int, series_col: str, value_col: str, fill=0) -> DataFrame:

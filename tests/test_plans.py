@@ -60,3 +60,12 @@ def test_running_scans_use_no_single_partition_window(spark, tables_dir):
         if "Window [" in line and "count" not in line:
             # every row-level window is partitioned by the scan range
             assert "_scan_range" in line, line
+
+
+def test_filled_trends_read_the_comments_once(spark, tables_dir):
+    from aerosent.plans import live
+
+    trends = live.all_airline_trends(spark, tables_dir)
+    trends.collect()
+    final = _plan(trends).split("Initial Plan")[0]
+    assert final.count("FileScan") == 1 and "ReusedExchange" in final
