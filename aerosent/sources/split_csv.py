@@ -14,7 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aerosent.session import work_dir
@@ -84,15 +84,26 @@ def csv_records(spark: SparkSession, path: str) -> DataFrame:
     return whole.unionByName(joined).withColumn("record", F.regexp_replace("record", "\r$", "")).filter("record <> ''")
 
 
-#: Types that a column can turn out to have, narrowest first, and the form of their values.
+#: Types that a value can have, narrowest first, and its form; what fits none is a string.
 _FORMS = {"int": r"^[+-]?\d+$", "bigint": r"^[+-]?\d+$", "double": r"^([+-]?[\d.]+([eE][+-]?\d+)?|NaN|-?Infinity)$",
           "date": r"^\d{4}-\d\d-\d\d$", "timestamp": r"^\d{4}-\d\d-\d\d[T ]\d\d:\d\d", "boolean": "^(?i)(true|false)$"}
+_KINDS = [*_FORMS, "string"]
+#: Types whose values can share a column, which then has the widest of them.
+_FAMILIES = (("int", "bigint", "double"), ("date", "timestamp"), ("boolean",))
 
 
 def infer_types(text: DataFrame) -> dict[str, str]:
     """The narrowest type that holds every value of each text column, in one pass; NULLs fit any."""
-    fits = [F.bool_and(F.when(F.col(f"`{c}`").isNotNull(), F.col(f"`{c}`").rlike(form) & F.col(f"`{c}`").try_cast(kind).isNotNull()))
-            for c in text.columns for kind, form in _FORMS.items()]
-    found = iter(text.agg(*[f.alias(str(i)) for i, f in enumerate(fits)]).first())
-    held = {c: [kind for kind in _FORMS if next(found)] for c in text.columns}
-    return {c: kinds[0] if kinds else "string" for c, kinds in held.items()}
+    def kind(value: Column) -> Column:
+        fits = F.when(value.isNull(), F.lit(None).cast("int"))
+        for i, (name, form) in enumerate(_FORMS.items()):
+            fits = fits.when(value.rlike(form) & value.try_cast(name).isNotNull(), i)
+        return fits.otherwise(len(_FORMS))
+
+    kinds = text.select(*[kind(F.col(f"`{c}`")).alias(str(i)) for i, c in enumerate(text.columns)])
+    ends = kinds.agg(*[F.struct(F.min(i), F.max(i)) for i in kinds.columns]).first()
+    types = {}
+    for column, (least, most) in zip(text.columns, ends):
+        found = set() if least is None else {_KINDS[least], _KINDS[most]}
+        types[column] = _KINDS[most] if found and any(found <= set(family) for family in _FAMILIES) else "string"
+    return types

@@ -44,6 +44,9 @@ def test_inferred_types(spark, scratch):
     df = read_posts_csv(spark, f"{scratch}/types.csv")
     assert [t for _, t in df.dtypes] == ["int", "bigint", "double", "date", "timestamp", "boolean", "string", "string", "int"]
     assert df.count() == 2 and df.columns[-1] == "a.b"
+    with open(f"{scratch}/mixed.csv", "w") as out:
+        out.write("a,b,c\n2026-01-02,1,1\n2026-01-02 03:04:05,true,2026-01-02\n")
+    assert [t for _, t in read_posts_csv(spark, f"{scratch}/mixed.csv").dtypes] == ["timestamp", "string", "string"]
 
 
 def test_file_with_a_header_only(spark, scratch):
