@@ -208,17 +208,20 @@ def near_duplicates(docs: DataFrame, words: int = 5, threshold: int = 80) -> Dat
     where a whole component has no id, component_id and kept are NULL.
 
     Documents with equal sets are one node from the start, however many they
-    are.  Nodes that share a band form candidate groups; a group too large for one
-    block is dealt into parts, and every pair of parts is compared, so no
-    group has to fit one task and no pair goes missing.
+    are, and only one of them brings its bands.  Nodes that share a band form
+    candidate groups; a group too large for one block is dealt into parts, and a
+    node meets the parts in which a node shares a band with it.  So no group has
+    to fit one task, no pair goes missing, and long chains of weak candidates cost
+    no more than their links.
     """
     prints = saved(_fingerprints(docs, words), "fingerprints")
-    nodes = (prints.where(F.col("node").isNotNull())
-             .groupBy("node").agg(F.min("doc_id").alias("least_id"), F.min(F.struct("row", "n_bytes")).alias("text")))
-    bands = prints.select("node", F.explode("bands").alias("band"))
+    nodes = saved(prints.where(F.col("node").isNotNull()).groupBy("node")
+                  .agg(F.min("doc_id").alias("least_id"), F.min(F.struct("row", "n_bytes")).alias("text"),
+                       F.first("bands").alias("bands")), "nodes")
+    bands = nodes.select("node", F.explode("bands").alias("band"))
     hubs = bands.groupBy("band").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where(F.col("hub") < F.col("last"))
     near = bands.join(hubs, "band").select(F.col("node").alias("a"), F.col("hub").alias("b"))
-    groups = saved(nodes.join(connected_components(near), "node").select("node", "component", "text.*"), "candidates")
+    groups = saved(nodes.join(connected_components(near), "node").select("node", "component", "text.*", "bands"), "candidates")
     links = saved(_compare(_blocks(docs, groups), words, threshold), "near-links")
     joined = (nodes.join(connected_components(links), "node", "left")
               .select("node", "least_id", F.coalesce("component", "node").alias("component")))
@@ -229,17 +232,30 @@ def near_duplicates(docs: DataFrame, words: int = 5, threshold: int = 80) -> Dat
             .select("doc_id", "n_shingles", "component_id", (F.col("doc_id") == F.col("component_id")).alias("kept"), "group", "row"))
 
 
-def _blocks(docs: DataFrame, groups: DataFrame) -> DataFrame:
-    """Deal candidate groups into blocks of bounded size, one for each pair of a group's parts."""
+def _meetings(groups: DataFrame) -> DataFrame:
+    """Deal candidate groups into blocks of bounded size: row, node, side and block.
+
+    groups has node, component, row, n_bytes and bands.  A group's nodes are dealt
+    into parts; a block joins two parts, but holds only those of their nodes that
+    share a band with a node of the other part.
+    """
     parts = (groups.groupBy("component")
              .agg(F.ceil(F.greatest(F.count("*") / BLOCK_DOCS, F.sum("n_bytes") / BLOCK_BYTES)).alias("parts")))
-    dealt = (groups.join(parts, "component")
-             .withColumn("own", F.pmod(F.xxhash64("node"), "parts"))
-             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
-             .select("row", "node", (F.col("own") > F.col("other")).cast("int").alias("side"),
-                     F.xxhash64("component", F.least("own", "other"), F.greatest("own", "other")).alias("block")))
+    dealt = groups.join(parts, "component").withColumn("own", F.pmod(F.xxhash64("node"), "parts"))
+    bands = dealt.where(F.col("parts") > 1).select("node", "own", F.explode("bands").alias("band"))
+    present = bands.groupBy("band").agg(F.collect_set("own").alias("others")).where(F.size("others") > 1)
+    others = (bands.join(present, "band").groupBy("node")
+              .agg(F.array_distinct(F.flatten(F.collect_list("others"))).alias("others")))
+    return (dealt.join(others, "node", "left")
+            .withColumn("other", F.explode(F.coalesce("others", F.array("own"))))
+            .select("row", "node", (F.col("own") > F.col("other")).cast("int").alias("side"),
+                    F.xxhash64("component", F.least("own", "other"), F.greatest("own", "other")).alias("block")))
+
+
+def _blocks(docs: DataFrame, groups: DataFrame) -> DataFrame:
+    """The texts of each block: block, side, node and text."""
     texts = docs.where(F.col("text").isNotNull()).select(row_hash().alias("row"), "text")
-    return texts.join(broadcast_keys(saved(dealt, "blocks")), "row").select("block", "side", "node", "text")
+    return texts.join(broadcast_keys(saved(_meetings(groups), "blocks")), "row").select("block", "side", "node", "text")
 
 
 def drop_near_duplicates(docs: DataFrame, words: int = 5, threshold: int = 80) -> DataFrame:

@@ -15,7 +15,7 @@ from aerosent.llm.decontamination import find_benchmark_passages
 from aerosent.llm.language import detect_language, fit_language
 from aerosent.llm.main_text import extract_main_text, main_text
 from aerosent.llm.mixing import mix_sources
-from aerosent.llm.near_duplicates import drop_near_duplicates, near_duplicates
+from aerosent.llm.near_duplicates import _meetings, drop_near_duplicates, near_duplicates
 from aerosent.llm.sharding import Shard, assign_shards, balanced_tree, grow, shard_of
 from aerosent.llm.token_counts import count_tokens
 from aerosent.llm.token_files import SequenceReader, arrow_path, read_token_spans, write_token_files
@@ -300,6 +300,18 @@ def test_near_duplicates_equal_brute_force(spark, odd, empty, monkeypatch):
     assert kept.columns == odd.columns and kept.count() == odd.count() - 2 and drop_near_duplicates(empty).count() == 0
 
 
+def test_a_chain_of_candidates_costs_no_more_than_its_links(spark, monkeypatch):
+    monkeypatch.setattr("aerosent.llm.near_duplicates.BLOCK_DOCS", 20)
+    chain = [(i, 0, i, 100, [i, i + 1]) for i in range(600)]  # each shares a band with the next
+    groups = spark.createDataFrame(chain, "node long, component long, row long, n_bytes long, bands array<long>")
+    met = _meetings(groups).collect()
+    assert len(met) <= 3 * len(chain)  # 30 parts: every pair of them would send each text 30 times
+    blocks = {}
+    for r in met:
+        blocks.setdefault(r.node, set()).add(r.block)
+    assert all(blocks[i] & blocks[i + 1] for i in range(599))
+
+
 def test_components_of_chains_and_stars(spark):
     edges = [(i, i + 1) for i in range(100, 160)] + [(7, i) for i in range(200, 400)] + [(3, 3), (None, 4), (500, 1), (500, 2)]
     got = dict(map(tuple, connected_components(spark.createDataFrame(edges, "a long, b long")).collect()))
