@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from aerosent.llm.storage import saved
 
+SALTS = 16
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label the nodes of edges (a, b) with the least node of their component.
@@ -14,22 +16,26 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Returns node and component for every node of an edge; NULL nodes don't count.
     Each round links all larger neighbours of a node to its least neighbour, then
     all smaller ones, which turns any component into a star in a few rounds
-    (logarithmic in practice).  Counts per node combine before the shuffle and
-    the joins are ordinary equi-joins, so a node with very many links is no
-    obstacle.  Every round is written to the shared folder.
+    (logarithmic in practice).  Least neighbours combine before the shuffle.  Links
+    look up only nodes between two others, and those of one node do so in SALTS places, so
+    no task gets all links of the centre of a star.  Every round is written to the
+    shared folder.
     """
     edges = saved(edges.where(F.col("a") != F.col("b"))
                   .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
     state = None
     while True:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
-        large = both.join(least, "a").where(F.col("b") > F.col("a")).select(F.col("b").alias("a"), F.col("m").alias("b"))
-        large = saved(large.where(F.col("a") != F.col("b")).distinct(), "links-large")
-        least = large.groupBy("a").agg(F.min("b").alias("m"))
-        small = large.join(least, "a").select(F.when(F.col("b") == F.col("m"), F.col("a")).otherwise(F.col("b")).alias("a"),
-                                              F.col("m").alias("b"))
-        edges = saved(small.where(F.col("a") != F.col("b")).distinct(), "links-small")
+        ends = both.groupBy("a").agg(F.min("b").alias("m"), F.max("b").alias("last"))
+        moved = (ends.where((F.col("m") < F.col("a")) & (F.col("a") < F.col("last")))
+                 .select(F.col("a").alias("b"), "m", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt")))
+        large = (edges.withColumn("salt", F.pmod(F.xxhash64("a"), F.lit(SALTS)).cast("int")).join(moved, ["b", "salt"], "left")
+                 .select("a", F.coalesce("m", "b").alias("b")))
+        large = saved(large.distinct(), "links-large")
+        forks = large.groupBy("a").agg(F.min("b").alias("m"), F.max("b").alias("last")).where(F.col("m") < F.col("last"))
+        small = (large.join(forks, "a", "left")
+                 .select(F.when(F.col("b") > F.col("m"), F.col("b")).otherwise(F.col("a")).alias("a"), F.coalesce("m", "b").alias("b")))
+        edges = saved(small.distinct(), "links-small")
         # a star forest: every node has one link, and no centre has a link to a smaller node
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == state:
